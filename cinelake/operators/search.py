@@ -57,8 +57,9 @@ def optional_filters(catalog: DataFrame, **params) -> DataFrame:
 
 
 def newest_order() -> list[Column]:
-    return [F.col("release_year").desc_nulls_first(), F.col("movie_id").asc(),
-            F.col("genre").asc(), F.col("director_name").asc()]
+    """Newest first as PostgreSQL orders it: null years first, other nulls last."""
+    return [F.col("release_year").desc_nulls_first(), F.col("movie_id").asc_nulls_last(),
+            F.col("genre").asc_nulls_last(), F.col("director_name").asc_nulls_last()]
 
 
 def newest_first(catalog: DataFrame) -> DataFrame:
@@ -86,8 +87,7 @@ def search_catalog(movies: DataFrame, genres: DataFrame, directors: DataFrame,
     hits = optional_filters(join_catalog(movies, genres, directors), genre=genre,
                             release_year=release_year, language=language,
                             score=score, runtime=runtime)
-    return present(hits).orderBy(F.col("release_year").desc_nulls_first(),
-                                 F.col("movie_id").asc(), F.col("genre").asc())
+    return present(hits).orderBy(*newest_order()[:3])
 
 
 def movie_detail(movies: DataFrame, genres: DataFrame, directors: DataFrame,
