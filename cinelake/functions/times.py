@@ -29,5 +29,6 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def duration_text(seconds: Column, missing: str = "N/A") -> Column:
     """`4.50s` form, two decimals rounded half away from zero; ``missing`` for null."""
-    text = F.format_string("%.2fs", F.round(seconds.cast("decimal(30,6)"), 2))
+    rounded = F.round(seconds.cast("decimal(30,6)"), 2).cast("decimal(30,2)")
+    text = F.concat(rounded.cast("string"), F.lit("s"))
     return F.coalesce(text, F.lit(missing))
