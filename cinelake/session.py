@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
 
@@ -34,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run's outputs."""
     root = checkpoint_root(spark)
-    if "://" not in root and not root.startswith("/"):
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", root) and not root.startswith("/"):
         root = posixpath.abspath(root)
     return posixpath.join(root, "cinelake-runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
