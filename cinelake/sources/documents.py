@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _filesystem(root: str):
     from pyarrow import fs as pafs
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", root)
     if "://" in root:
         filesystem, base = pafs.FileSystem.from_uri(root)
     else:

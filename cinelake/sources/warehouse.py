@@ -41,7 +41,7 @@ class Warehouse:
         self.ensure_tables({AUDIT_TABLE: AUDIT_DDL})
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))

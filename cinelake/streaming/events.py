@@ -44,8 +44,13 @@ def decoded(records: DataFrame) -> DataFrame:
     return records.withColumn("_ev", ev).withColumn("_ok", F.col("_ev").isNotNull())
 
 
+def event_time(text: Column) -> Column:
+    """The event's own time, `yyyy-MM-dd HH:mm:ss`; null when absent or unreadable."""
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+
+
 def event_rows(dec: DataFrame) -> DataFrame:
-    ts = F.try_to_timestamp(F.col("_ev.timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    ts = event_time(F.col("_ev.timestamp"))
     return dec.where(F.col("_ok")).select(
         "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("_ev.status").alias("status"), ts.alias("event_ts"),
@@ -53,7 +58,9 @@ def event_rows(dec: DataFrame) -> DataFrame:
 
 
 def reject_rows(dec: DataFrame, reason: Column | None = None) -> DataFrame:
-    return dec.where(~F.col("_ok")).select(
+    """Raw records of ``dec`` that are undecodable (or, with ``reason``, all given rows)."""
+    rows = dec if reason is not None else dec.where(~F.col("_ok"))
+    return rows.select(
         "topic", "partition", "offset", "key", "value", "timestamp",
         (reason if reason is not None else F.lit("undecodable")).alias("reason"))
 
