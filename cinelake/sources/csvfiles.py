@@ -19,6 +19,9 @@ _WRITE = {
 _READ = {
     "header": True, "quote": '"', "escape": '"', "multiLine": True, "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST",
+    # An unquoted empty cell is null and a quoted one (`""`) the empty string:
+    # the parser reports unquoted empties as this never-seen marker.
+    "nullValue": "\u0000", "emptyValue": "",
 }
 
 
