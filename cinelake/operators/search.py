@@ -45,15 +45,19 @@ def filter_predicate(genre=None, release_year=None, language=None, score=None,
         conds.append(F.col("score") >= F.lit(score))
     if _is_on(runtime):
         conds.append(F.col("runtime_h") <= F.lit(runtime))
-    pred = F.lit(True)
-    for c in conds:
+    if not conds:
+        return F.lit(True)
+    pred = conds[0]
+    for c in conds[1:]:
         pred = pred & c
     return pred
 
 
 def optional_filters(catalog: DataFrame, **params) -> DataFrame:
-    """Keep rows meeting every parameter that is on; a null in a filtered column fails."""
-    return catalog.where(F.coalesce(filter_predicate(**params), F.lit(False)))
+    """Keep rows meeting every parameter that is on; a null in a filtered column
+    fails (a null predicate drops the row). Plain conjuncts, so the optimizer
+    pushes each one down to the scan of the table that holds its column."""
+    return catalog.where(filter_predicate(**params))
 
 
 def newest_order() -> list[Column]:
