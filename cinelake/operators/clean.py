@@ -33,7 +33,7 @@ def with_ids(lake: DataFrame) -> DataFrame:
     return lake.where(F.col("id").isNotNull())
 
 
-def latest_per_key(lake: DataFrame, key: str = "id",
+def latest_per_key(lake: DataFrame, key: str | Sequence[str] = "id",
                    order: Sequence[Column] | None = None) -> DataFrame:
     """One row per key: the newest crawl.
 
@@ -43,14 +43,15 @@ def latest_per_key(lake: DataFrame, key: str = "id",
     single task.
     """
     order = list(order or crawl_order())
-    payload = [c for c in lake.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    payload = [c for c in lake.columns if c not in keys]
     packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                       *[F.col(c) for c in payload])
     return (
-        lake.where(F.col(key).isNotNull())
-        .groupBy(key)
+        lake.where(F.col("id").isNotNull() if "id" in keys else F.col(keys[0]).isNotNull())
+        .groupBy(*keys)
         .agg(F.max(packed).alias("_w"))
-        .select(key, *[F.col("_w").getField(c).alias(c) for c in payload])
+        .select(*keys, *[F.col("_w").getField(c).alias(c) for c in payload])
     )
 
 
@@ -108,10 +109,38 @@ def impute_mean(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> Data
     return df.withColumns({c: F.coalesce(F.col(c), means.getField(c)) for c in columns})
 
 
-def clean_catalog(lake: DataFrame) -> DataFrame:
-    """Raw lake documents -> one typed, filled row per film (columns of CLEAN_COLUMNS)."""
-    batch = latest_per_key(lake.select("path", "metadata", "id", *TEXT_FIELDS))
-    parsed = parse_fields(null_sentinels(batch))
-    parsed = parsed.select(*CLEAN_COLUMNS)
-    filled = impute_mean(impute_mode(parsed, "release_year"))
-    return fill_strings(filled).select(*CLEAN_COLUMNS)
+def impute_mode_by(df: DataFrame, column: str, by: str) -> DataFrame:
+    """Fill nulls of ``column`` with its mode within each ``by`` group (smallest on ties).
+
+    The per-group modes hold one row per group, e.g. one per day of a load.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
+    modes = counts.groupBy(by).agg(F.max(F.struct(F.col("_n"), (-F.col(column)).alias("_neg"))).alias("_m"))
+    modes = modes.select(by, (-F.col("_m._neg")).cast(df.schema[column].dataType).alias("_mode"))
+    return (df.join(F.broadcast(modes), by, "left")
+            .withColumn(column, F.coalesce(F.col(column), F.col("_mode"))).drop("_mode"))
+
+
+def impute_mean_by(df: DataFrame, by: str, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Fill nulls with each column's mean within each ``by`` group (one row per group)."""
+    means = df.groupBy(by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
+    filled = df.join(F.broadcast(means), by, "left")
+    return filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in columns}).drop(
+        *[f"_mean_{c}" for c in columns])
+
+
+def clean_catalog(lake: DataFrame, by: str | None = None) -> DataFrame:
+    """Raw lake documents -> one typed, filled row per film (columns of CLEAN_COLUMNS).
+
+    With ``by`` (such as `ingest_date`), every group is its own batch: one row
+    per film and group, with modes and means taken within the group; the
+    group column is kept first.
+    """
+    keys = [by, "id"] if by else ["id"]
+    batch = latest_per_key(lake.select(*keys[:-1], "path", "metadata", "id", *TEXT_FIELDS), key=keys)
+    parsed = parse_fields(null_sentinels(batch)).select(*keys[:-1], *CLEAN_COLUMNS)
+    if by:
+        filled = impute_mean_by(impute_mode_by(parsed, "release_year", by), by)
+    else:
+        filled = impute_mean(impute_mode(parsed, "release_year"))
+    return fill_strings(filled).select(*keys[:-1], *CLEAN_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinelake import functions as CF
 from cinelake.operators.pages import labelled_facts, parse_page, py_strip
+from cinelake.session import spread
 
 DETAIL_URL = r"/movie/([0-9]+)$"
 LISTING_MARK = "/movie?page="
@@ -40,7 +41,8 @@ def latest_by(df: DataFrame, key: str | list[str], cols: list[str]) -> DataFrame
 
 
 def with_parsed(df: DataFrame) -> DataFrame:
-    return df.withColumn("p", parse_page(F.col("html"))).drop("html")
+    """Add the parsed page struct `p` (drops `html`); parsing is spread over all cores."""
+    return spread(df).withColumn("p", parse_page(F.col("html"))).drop("html")
 
 
 def detail_record(p: Column) -> list[Column]:

@@ -1,4 +1,4 @@
-"""The daily ETL: one lake day cleaned, exported, loaded, audited and marked."""
+"""The daily ETL: lake days cleaned, exported, loaded, audited and marked."""
 
 from __future__ import annotations
 
@@ -6,35 +6,56 @@ import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.operators.clean import clean_catalog
-from cinelake.plans.load import append_new, audit, current_user, write_marker
+from cinelake.plans.load import append_new_by_day, audit_days, current_user
+from cinelake.schemas import MOVIE_COLUMNS
 from cinelake.session import materialize
 from cinelake.sources.csvfiles import write_csv
-from cinelake.sources.lake import read_lake_day
-from cinelake.sources.warehouse import Warehouse
 
+DAY = "ingest_date"
 
-def run_etl(spark: SparkSession, lake: DataFrame, wh: Warehouse, day, out_dir: str,
-            user: str | None = None, single_csv: bool = True, on_new=None) -> DataFrame:
-    """Clean the documents of ``day`` (mode and means over that day), export them
-    as a headed CSV, load films not yet in the warehouse, append one audit row,
-    and write the completion marker last. Returns the parent rows appended.
-    ``on_new`` is called with those rows before the parent table is written.
 
-    A failure after the clean step is audited as FAILED with 0 and raised.
+def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
+                 user: str | None = None, on_new=None) -> DataFrame:
+    """The daily ETL for several lake days in one distributed pass, with the
+    result of running the days one by one in ascending order.
+
+    Each day is its own batch: its documents are cleaned with that day's modes
+    and means and exported as one headed CSV under `export/ingest_date=<day>`.
+    New films load insert-only (first day wins), one audit row is appended per
+    day, and a completion marker row per day is written last. ``on_new`` sees
+    the parent rows (with their day) before the parent table is written.
+    Returns the parent rows appended, with their day.
     """
     user = user or current_user()
+    wanted = [F.lit(d).cast("date") for d in days]
+    docs = lake.where(F.col(DAY).isin(wanted))
+    clean = materialize(clean_catalog(docs, by=DAY))
     run_date = dt.date.today()
-    day_str = str(day)
-    clean = materialize(clean_catalog(read_lake_day(lake, day)))
     try:
-        write_csv(clean, posixpath.join(out_dir, "export", day_str), single_file=single_csv)
+        write_csv(clean, posixpath.join(out_dir, "export"), partition_by=DAY)
         wh.ensure_tables()
-        result = append_new(wh, clean, before_parent=on_new)
+        parent, per_day = append_new_by_day(wh, clean, DAY, before_parent=on_new)
+        per_day = materialize(per_day)
     except Exception:
-        audit(wh, run_date, 0, "FAILED", user)
+        failed = spark.createDataFrame([(d, 0) for d in days], f"{DAY} date, new_films bigint")
+        audit_days(wh, failed, "FAILED", user, run_date)
         raise
-    audit(wh, run_date, result.new_films, "SUCCESS", user)
-    write_marker(spark, posixpath.join(out_dir, "markers", day_str), result.new_films, user)
-    return result.new_movies
+    audit_days(wh, per_day, "SUCCESS", user, run_date)
+    marker = per_day.select(F.localtimestamp().alias("finished_at"),
+                            F.col("new_films").cast("bigint").alias("records_processed"),
+                            F.lit(user).alias("executed_by"), DAY)
+    marker.write.mode("append").partitionBy(DAY).json(posixpath.join(out_dir, "markers"))
+    return parent
+
+
+def run_etl(spark: SparkSession, lake: DataFrame, wh, day, out_dir: str,
+            user: str | None = None, on_new=None) -> DataFrame:
+    """Clean the documents of ``day`` (mode and means over that day), export
+    them as a headed CSV, load films not yet in the warehouse, append one audit
+    row, and write the completion marker last. Returns the parent rows appended.
+    A failure after cleaning is audited as FAILED with 0 and raised."""
+    parent = run_etl_days(spark, lake, wh, [day], out_dir, user, on_new)
+    return parent.select(*MOVIE_COLUMNS)

@@ -97,3 +97,49 @@ def write_marker(spark: SparkSession, path: str, records: int, user: str) -> Dat
         F.lit(user).alias("executed_by"))
     marker.write.mode("append").json(path)
     return spark.read.schema("finished_at timestamp_ntz, records_processed bigint, executed_by string").json(path)
+
+
+def first_day_rows(clean_days: DataFrame, loaded_keys: DataFrame, by: str, key: str = "id") -> DataFrame:
+    """For every film not among ``loaded_keys``, its clean row of the earliest
+    ``by`` group that holds it: the row a run of the groups in ascending order
+    would have loaded first. A partial min per film before the shuffle."""
+    fresh = clean_days.join(loaded_keys.select(F.col("movie_id").alias(key)), key, "left_anti")
+    cols = [c for c in clean_days.columns if c not in (by, key)]
+    first = fresh.groupBy(key).agg(F.min(F.struct(by, *cols)).alias("_f"))
+    return first.select(F.col(f"_f.{by}").alias(by), key, *[F.col(f"_f.{c}").alias(c) for c in cols])
+
+
+def append_new_by_day(wh: Warehouse, clean_days: DataFrame, by: str = "ingest_date",
+                      before_parent=None) -> tuple[DataFrame, DataFrame]:
+    """Load several days at once, with the result of loading them one by one in
+    ascending order: a film is new on the first day it appears and is not yet
+    in the warehouse; each child table gains a film's rows from the first day
+    the film appears while the table lacks it.
+
+    Returns (parent rows appended with their day, new films per day)."""
+    clean_days = materialize(clean_days)
+    new_films = materialize(first_day_rows(clean_days, wh.existing_keys("warehouse_movies"), by))
+    parent = M.build_movie_info(new_films).join(
+        new_films.select(F.col("id").alias("movie_id"), by), "movie_id")
+    if before_parent is not None:
+        before_parent(parent)
+    if not new_films.isEmpty():
+        wh.append("warehouse_movies", parent)
+    for table, shape in (("warehouse_directors", M.build_director_info),
+                         ("warehouse_genres", M.build_movie_genres)):
+        rows = materialize(shape(first_day_rows(clean_days, wh.existing_keys(table), by)))
+        if not rows.isEmpty():
+            wh.append(table, rows)
+    per_day = clean_days.select(by).distinct().join(
+        new_films.groupBy(by).agg(F.count(F.lit(1)).alias("new_films")), by, "left").fillna(0, ["new_films"])
+    return parent, per_day
+
+
+def audit_days(wh: Warehouse, per_day: DataFrame, status: str, user: str, run_date=None) -> None:
+    """Append one audit row per loaded day (one row per day: bounded by the calendar)."""
+    wh.ensure_audit()
+    date_col = F.lit(run_date).cast("date") if run_date else F.current_date()
+    rows = per_day.select(date_col.alias("execution_date"),
+                          F.col("new_films").cast("bigint").alias("num_records_processed"),
+                          F.lit(status).alias("status"), F.lit(user).alias("executed_by"))
+    wh.append(AUDIT_TABLE, rows)

@@ -46,3 +46,15 @@ def materialize(df: DataFrame) -> DataFrame:
     loss of an executor."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    Large inputs already arrive in many splits and pass through unchanged; a
+    small input stored in few splits is redistributed round-robin first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -25,13 +25,19 @@ _READ = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              partition_by: str | None = None) -> None:
     """Overwrite ``path`` with a headed CSV of ``df``.
 
     By default every task writes its own headed part file in parallel; with
     ``single_file`` the rows are gathered into one part file, which suits small
-    exports only.
+    exports only. With ``partition_by`` there is one headed file per value of
+    that column, under `<column>=<value>/`.
     """
+    if partition_by:
+        df.repartition(partition_by).write.mode("overwrite").options(**_WRITE).partitionBy(
+            partition_by).csv(path)
+        return
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**_WRITE).csv(path)
 

@@ -1,8 +1,9 @@
 """The event-triggered ETL: every new_data control event runs the daily ETL
 for the day it names, once per day, surviving restarts.
 
-The control stream is checkpointed; each micro-batch runs the ETL for its
-distinct, not yet processed event days in ascending order. A processed-days
+The control stream is checkpointed; each micro-batch runs the ETL for all its
+distinct, not yet processed event days in one pass, with the result of running
+them one by one in ascending order. A processed-days
 table and the insert-only, anti-joined loads make a replayed micro-batch add
 nothing, so at-least-once delivery of `foreachBatch` is enough.
 """
@@ -14,7 +15,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.plans.etl import run_etl
+from cinelake.plans.etl import run_etl_days
 from cinelake.plans.load import current_user
 from cinelake.session import materialize
 from cinelake.sources.warehouse import Warehouse
@@ -52,18 +53,19 @@ def load_on_events(spark: SparkSession, records: DataFrame, lake: DataFrame, wh:
         # Distinct days of one micro-batch and the processed days: both bounded by the calendar.
         days = [r[0] for r in batch.select("event_day").distinct().orderBy("event_day").collect()]
         done = {r[0] for r in wh.table(PROCESSED_DAYS).collect()}
-        for day in days:
-            if day in done:
-                continue
+        todo = [d for d in days if d not in done]
+        if not todo:
+            return
 
-            def log_new(parent: DataFrame, day=day) -> None:
-                known = wh.table(LOADED_FILMS).select("movie_id")
-                rows = materialize(parent.join(known, "movie_id", "left_anti")
-                                   .withColumn("event_day", F.lit(day).cast("date")))
-                wh.append(LOADED_FILMS, rows)
+        def log_new(parent: DataFrame) -> None:
+            known = wh.table(LOADED_FILMS).select("movie_id")
+            rows = materialize(parent.join(known, "movie_id", "left_anti")
+                               .withColumnRenamed("ingest_date", "event_day"))
+            wh.append(LOADED_FILMS, rows)
 
-            run_etl(spark, lake, wh, day, posixpath.join(out_dir, "runs"), user, on_new=log_new)
-            wh.append(PROCESSED_DAYS, spark.createDataFrame([(day,)], "event_day date"))
+        run_etl_days(spark, lake, wh, todo, posixpath.join(out_dir, "runs", f"batch_{batch_id}"),
+                     user, on_new=log_new)
+        wh.append(PROCESSED_DAYS, spark.createDataFrame([(d,) for d in todo], "event_day date"))
 
     ck = posixpath.join(out_dir, "_checkpoints")
     runs = valid.writeStream.foreachBatch(handle).option("checkpointLocation", posixpath.join(ck, "etl"))

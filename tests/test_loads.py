@@ -105,3 +105,29 @@ def test_run_etl_day_scope_and_rerun(spark):
     assert run_etl(spark, lake, wh, dt.date(2025, 5, 1), out, "u").count() == 0
     assert wh.table("warehouse_movies").count() == 2
     assert wh.table(AUDIT_TABLE).where(F.col("status") == "SUCCESS").count() == 2
+
+
+def test_days_in_one_pass_equal_days_one_by_one(spark, sf001):
+    from cinelake.plans.etl import run_etl_days
+    from cinelake.session import read_table
+    lake = read_table(spark, sf001, "lake_docs")
+    days = [r[0] for r in lake.select("ingest_date").distinct().orderBy("ingest_date").limit(4).collect()]
+    seeded = []
+    for label in ("one", "many"):
+        wh = _wh(spark, label)
+        wh.ensure_tables()
+        for t in ("warehouse_movies", "warehouse_directors", "warehouse_genres"):
+            wh.append(t, read_table(spark, sf001, t))
+        seeded.append(wh)
+    one, many = seeded
+    out = new_run_folder(spark, "days")
+    for d in days:
+        run_etl(spark, lake, one, d, out + "/one", "u")
+    run_etl_days(spark, lake, many, days, out + "/many", "u")
+    for t in ("warehouse_movies", "warehouse_directors", "warehouse_genres"):
+        a = sorted(map(tuple, one.table(t).collect()), key=repr)
+        b = sorted(map(tuple, many.table(t).collect()), key=repr)
+        assert a == b, t
+    counts_one = sorted(r.num_records_processed for r in one.table(AUDIT_TABLE).collect())
+    counts_many = sorted(r.num_records_processed for r in many.table(AUDIT_TABLE).collect())
+    assert counts_one == counts_many and len(counts_one) == len(days)
