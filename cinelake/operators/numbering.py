@@ -1,8 +1,9 @@
 """Dense 1-based numbering of rows in a total order, without a single-partition window.
 
-Rows are range-partitioned and sorted on the order keys; each partition numbers
-its own rows, and a per-partition offset (one row per partition, so its size is
-bounded by the partition count) turns local numbers into global ones.
+Rows are range-partitioned and sorted on the order keys; each partition
+numbers its own rows, and per-partition offsets (one row per partition and
+group, so bounded by the partition count times the groups a partition spans)
+turn local numbers into global ones.
 """
 
 from __future__ import annotations
@@ -18,25 +19,31 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "n",
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based place of each row in ``order`` (keys must be a total order)."""
+                partitions: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the 1-based place of each row in ``order`` (keys must be a
+    total order), counted within each ``partition_by`` group when given."""
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = [F.col(g) for g in partition_by]
     ranged = (
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(partitions, *groups, *order)
+        .sortWithinPartitions(*groups, *order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id()
+        .withColumn("_pos", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
     )
     ranged = materialize(ranged)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: the window runs over a table bounded by `partitions`.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_off") + F.col("_local") + 1)
-        .drop("_pid", "_local", "_off")
-    )
+    keys = ["_pid", *partition_by]
+    pieces = ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
+    # Rows before this piece within its group: earlier partitions only (pieces are contiguous).
+    before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*keys, "_first",
+                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    if not partition_by:
+        # One row per partition: the broadcast side is bounded by `partitions`.
+        offsets = F.broadcast(offsets)
+    joined = ranged.join(offsets, [ranged[k].eqNullSafe(offsets[k]) for k in keys])
+    joined = joined.select(ranged["*"], offsets["_first"], offsets["_off"])
+    return (joined.withColumn(name, F.col("_off") + (F.col("_pos") - F.col("_first")) + 1)
+            .drop("_pid", "_pos", "_first", "_off"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake import functions as CF
+from cinelake.operators.numbering import number_rows
 from cinelake.schemas import SENTINELS
 
 
@@ -128,20 +129,41 @@ def numeric_values(df: DataFrame) -> DataFrame:
 NUMERIC_PROFILE_COLUMNS = ["runtime_h", "score", "budget", "revenue"]
 
 
+QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
+
+
 def numeric_profile(df: DataFrame) -> DataFrame:
     """Mean, sample std, min, interpolated quartiles and max per numeric column.
 
-    Quartiles are exact with linear interpolation between order statistics.
+    Quartiles are exact, interpolated linearly between order statistics (rank
+    h = (n - 1) q, 0-based). Ranks come from a distributed numbering of the
+    values, so no column's values are ever gathered into one task; only the
+    six order statistics each column needs are picked out.
     """
     values = numeric_values(df)
     stats = values.groupBy("column_name").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("value").alias("max"))
-    return stats.select(
-        "column_name", "mean", "std", "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.count("value").alias("_n"))
+    present = values.where(F.col("value").isNotNull())
+    ranked = number_rows(present, [F.col("value")], name="_r", partition_by=["column_name"])
+    ranked = ranked.join(stats.select("column_name", "_n"), "column_name")
+    h = {q: (F.col("_n") - 1) * F.lit(p) for q, p in QUARTILES}
+    lo = {q: F.floor(h[q]) + 1 for q, _ in QUARTILES}
+    hi = {q: F.ceil(h[q]) + 1 for q, _ in QUARTILES}
+    wanted = None
+    for q, _ in QUARTILES:
+        cond = (F.col("_r") == lo[q]) | (F.col("_r") == hi[q])
+        wanted = cond if wanted is None else wanted | cond
+    picked = ranked.where(wanted).groupBy("column_name", "_n").agg(*[
+        agg for q, _ in QUARTILES for agg in (
+            F.max(F.when(F.col("_r") == lo[q], F.col("value"))).alias(f"{q}_lo"),
+            F.max(F.when(F.col("_r") == hi[q], F.col("value"))).alias(f"{q}_hi"))])
+    quarts = picked.select("column_name", *[
+        (F.col(f"{q}_lo") + (h[q] - F.floor(h[q])) * (F.col(f"{q}_hi") - F.col(f"{q}_lo"))).alias(q)
+        for q, _ in QUARTILES])
+    return stats.join(quarts, "column_name", "left").select(
+        "column_name", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def quality_profile(df: DataFrame) -> DataFrame:
