@@ -17,12 +17,18 @@ AUDIT_TABLE = "etl_log"
 
 
 class Warehouse:
-    """A catalog database holding the warehouse tables, optionally at ``location``."""
+    """A catalog database holding the warehouse tables, optionally at ``location``.
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+    With ``buckets``, tables keyed by movie_id are created bucketed (and sorted)
+    by it, so joins between them line up bucket by bucket without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None,
+                 buckets: int | None = None):
         self.spark = spark
         self.database = database
         self.location = location
+        self.buckets = buckets
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -35,7 +41,10 @@ class Warehouse:
         """Create the database and each table if absent; existing ones stay as they are."""
         self.ensure_database()
         for table, cols in ddl.items():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet")
+            layout = ""
+            if self.buckets and cols.lower().startswith("movie_id "):
+                layout = f" CLUSTERED BY (movie_id) SORTED BY (movie_id) INTO {int(self.buckets)} BUCKETS"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({cols}) USING parquet{layout}")
 
     def ensure_audit(self) -> None:
         self.ensure_tables({AUDIT_TABLE: AUDIT_DDL})

@@ -131,3 +131,19 @@ def test_days_in_one_pass_equal_days_one_by_one(spark, sf001):
     counts_one = sorted(r.num_records_processed for r in one.table(AUDIT_TABLE).collect())
     counts_many = sorted(r.num_records_processed for r in many.table(AUDIT_TABLE).collect())
     assert counts_one == counts_many and len(counts_one) == len(days)
+
+
+def test_bucketed_warehouse_joins_without_shuffle(spark):
+    from cinelake.operators.search import join_catalog
+    wh = Warehouse(spark, f"test_bucketed_{uuid.uuid4().hex[:8]}",
+                   location=new_run_folder(spark, "wh-bucketed") + "/db", buckets=4)
+    load.incremental_load(wh, _clean(spark, range(1, 40)), dt.date(2025, 5, 1), "u")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = join_catalog(wh.table("warehouse_movies"), wh.table("warehouse_genres"),
+                          wh.table("warehouse_directors"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert df.count() == 39 * 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
