@@ -185,3 +185,30 @@ def quality_profile(df: DataFrame) -> DataFrame:
         "column_name", type_col[F.col("column_name")].alias("data_type"), "non_null", "missing",
         pct.alias("missing_pct"), (pct > 50).alias("over_half"), "distinct_values",
         total.alias("total_rows"), dups.alias("duplicate_rows"))
+
+
+# Display labels of the processed notebook table, with units where values carry them.
+DISPLAY_LABELS = {
+    "film_name": "Name", "released_year": "Released year", "genre": "Genre",
+    "director": "Director", "runtime": "Runtime (h)", "score": "Score", "status": "Status",
+    "language": "Language", "budget": "Budget ($)", "revenue": "Revenue ($)",
+}
+
+
+def rename_columns(df: DataFrame, labels: dict[str, str] = DISPLAY_LABELS) -> DataFrame:
+    """Rename columns to display labels (those absent from ``labels`` stay)."""
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
+
+
+def preprocess_notebook(df: DataFrame, sentinels: Sequence[str] = SENTINELS) -> DataFrame:
+    """The notebook's processed table: markers nulled, runtime in hours, score and
+    money as numbers, columns under their display labels with units."""
+    text = [c for c in df.columns if c not in ("runtime", "score", "budget", "revenue")]
+    nulled = df.withColumns({c: F.when(F.col(c).isin(list(sentinels)), None).otherwise(F.col(c))
+                             for c in df.columns})
+    typed = nulled.select(
+        *[F.col(c) for c in text if c in ("film_name", "released_year", "genre", "director")],
+        CF.parse_runtime("runtime").alias("runtime"), CF.parse_decimal("score").alias("score"),
+        *[F.col(c) for c in text if c in ("status", "language")],
+        CF.parse_money("budget").alias("budget"), CF.parse_money("revenue").alias("revenue"))
+    return rename_columns(typed)

@@ -86,3 +86,14 @@ UNION ALL
 SELECT 'notebook', NULL, film_name, released_year, genre, runtime, score, director, status,
        language, budget, revenue, NULL, NULL FROM notebook_films
 """
+
+_NB_NULLED = ", ".join(f"CASE WHEN {c} IN {_SENTINELS} THEN NULL ELSE {c} END AS {c}" for c in _NB)
+
+PREPROCESS_NOTEBOOK_SQL = f"""
+WITH n AS (SELECT {_NB_NULLED} FROM notebook_films)
+SELECT film_name AS "Name", released_year AS "Released year", genre AS "Genre",
+       director AS "Director", {runtime_sql('runtime')} AS "Runtime (h)",
+       {decimal_sql('score')} AS "Score", status AS "Status", language AS "Language",
+       {money_sql('budget')} AS "Budget ($)", {money_sql('revenue')} AS "Revenue ($)"
+FROM n
+"""

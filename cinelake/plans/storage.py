@@ -180,3 +180,12 @@ def json_codec(spark: SparkSession, base: str) -> DataFrame:
         ev["source"].alias("source"),
         F.to_json(F.struct(ev["status"].alias("status"), ev["timestamp"].alias("timestamp"),
                            ev["source"].alias("source"))).alias("json"))
+
+
+def preprocess_notebook(spark: SparkSession, base: str) -> DataFrame:
+    """The exploratory notebook's processed table saved as one headed CSV, read back."""
+    from cinelake.operators.profile import preprocess_notebook as preprocess
+    rows = preprocess(read_table(spark, base, "notebook_films").select(*NOTEBOOK_COLUMNS))
+    path = posixpath.join(new_run_folder(spark, "notebook-processed"), "movie_processed.csv")
+    write_csv(rows, path, single_file=True)
+    return read_csv(spark, path, rows.schema)

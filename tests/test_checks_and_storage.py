@@ -2,7 +2,7 @@
 
 import pytest
 
-from cinelake.plans import checks, checks_sql, ingest, storage
+from cinelake.plans import checks, checks_sql, ingest, notebook_sql, storage
 from tests.compare import assert_matches_sql, duck_for
 
 CASES = [
@@ -13,6 +13,7 @@ CASES = [
     (storage.assign_batches, checks_sql.ASSIGN_BATCHES_SQL),
     (storage.json_codec, checks_sql.JSON_CODEC_SQL),
     (storage.consume_events, checks_sql.CONSUME_EVENTS_SQL),
+    (storage.preprocess_notebook, notebook_sql.PREPROCESS_NOTEBOOK_SQL),
 ]
 
 
