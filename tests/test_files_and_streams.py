@@ -113,3 +113,50 @@ def test_consume_restart_delivers_once(spark):
     got = sorted((r.offset, r.event_ts) for r in events.collect())
     assert got == [(0, dt.datetime(2025, 4, 8, 6, 59)), (1, dt.datetime(2025, 4, 8, 6, 59)), (4, None)]
     assert rejects.count() == 2
+
+
+def test_event_etl_restart_matches_one_run(spark, sf001):
+    from cinelake.session import read_table
+    from cinelake.sources.warehouse import Warehouse
+    from cinelake.streaming.trigger import load_on_events
+    import uuid
+
+    lake = read_table(spark, sf001, "lake_docs")
+    days = [r[0] for r in lake.select("ingest_date").distinct().orderBy("ingest_date").limit(3).collect()]
+    t = dt.datetime(2025, 5, 1, 12, 0, 0)
+
+    def event(offset, day, status="new_data"):
+        body = json.dumps({"status": status, "timestamp": f"{day} 08:00:00", "source": "etl_process"})
+        return (f"{status}_x".encode(), body.encode(), "new_data", 0, offset, t, 0)
+
+    first = [event(0, days[1]), event(1, days[0]), event(2, days[1])]
+    # Made-up late, repeated and invalid events arriving after a restart.
+    later = [event(3, days[2]), event(4, days[0]), event(5, days[2], status="update_warehouse"),
+             (None, b"{broken", "new_data", 0, 6, t, 0)]
+
+    def fresh(label):
+        return Warehouse(spark, f"ev_{label}_{uuid.uuid4().hex[:8]}",
+                         location=new_run_folder(spark, f"ev-{label}") + "/db")
+
+    run = new_run_folder(spark, "events-restart")
+    src, out = posixpath.join(run, "topic"), posixpath.join(run, "out")
+    wh = fresh("restart")
+    _records(spark, src, first)
+    load_on_events(spark, E.read_control_stream(spark, src), lake, wh, out, "u")
+    _records(spark, src, later)
+    restarted = load_on_events(spark, E.read_control_stream(spark, src), lake, wh, out, "u").collect()
+
+    src2, out2 = posixpath.join(run, "topic2"), posixpath.join(run, "out2")
+    wh2 = fresh("once")
+    _records(spark, src2, first + later)
+    once = load_on_events(spark, E.read_control_stream(spark, src2), lake, wh2, out2, "u").collect()
+
+    def key(r):
+        return (r.movie_id, r.event_day)
+    assert sorted(map(key, restarted)) == sorted(map(key, once))
+    for table in ("warehouse_movies", "warehouse_directors", "warehouse_genres"):
+        assert sorted(map(tuple, wh.table(table).collect()), key=repr) == sorted(
+            map(tuple, wh2.table(table).collect()), key=repr)
+    assert {r.event_day for r in once} <= set(days)
+    rejects = spark.read.parquet(posixpath.join(out, "rejects"))
+    assert sorted(r.offset for r in rejects.collect()) == [5, 6]
