@@ -66,6 +66,25 @@ def append_new(wh: Warehouse, clean: DataFrame, before_parent=None) -> LoadResul
     return LoadResult(parent, n, added)
 
 
+def append_tables(wh: Warehouse, new_films: DataFrame) -> dict[str, tuple[int, int]]:
+    """Append the parent rows of ``new_films``, then their director and genre rows.
+
+    Nothing is written when there are no new films. Returns, per table, the
+    rows appended and the rows it holds afterwards.
+    """
+    new_films = materialize(new_films)
+    before = {t: wh.table(t).count() for t in ("warehouse_movies", "warehouse_directors", "warehouse_genres")}
+    added = dict.fromkeys(before, 0)
+    if not new_films.isEmpty():
+        for table, shape in (("warehouse_movies", M.build_movie_info),
+                             ("warehouse_directors", M.build_director_info),
+                             ("warehouse_genres", M.build_movie_genres)):
+            rows = materialize(shape(new_films))
+            wh.append(table, rows)
+            added[table] = rows.count()
+    return {t: (added[t], before[t] + added[t]) for t in before}
+
+
 def audit(wh: Warehouse, run_date, count: int, status: str, user: str) -> None:
     """Append one audit row: date, records processed, SUCCESS or FAILED, user."""
     wh.ensure_audit()

@@ -8,7 +8,7 @@ from cinelake.operators import analytics as A
 from cinelake.operators import clean as C
 from cinelake.operators import profile as P
 from cinelake.schemas import NOTEBOOK_COLUMNS, RECORD_FIELDS
-from cinelake.session import read_table
+from cinelake.session import read_table, spread
 
 
 def notebook_films(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +49,7 @@ def numeric_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """Profile of the raw documents before any imputation (markers nulled)."""
-    lake = C.null_sentinels(C.drop_metadata(read_table(spark, base, "lake_docs")))
+    lake = C.null_sentinels(C.drop_metadata(spread(read_table(spark, base, "lake_docs"))))
     return P.quality_profile(lake.select(*RECORD_FIELDS))
 
 

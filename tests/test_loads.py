@@ -6,7 +6,6 @@ All film rows here are made up for the tests.
 import datetime as dt
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from cinelake.operators import model as M
