@@ -18,12 +18,14 @@ DAY = "ingest_date"
 
 
 def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
-                 user: str | None = None, on_new=None) -> DataFrame:
+                 user: str | None = None, on_new=None, single_csv: bool = False) -> DataFrame:
     """The daily ETL for several lake days in one distributed pass, with the
     result of running the days one by one in ascending order.
 
     Each day is its own batch: its documents are cleaned with that day's modes
-    and means and exported as one headed CSV under `export/ingest_date=<day>`.
+    and means and exported as a headed CSV dataset under
+    `export/ingest_date=<day>` (written by all tasks; ``single_csv`` gathers
+    each day into one file, for small days only).
     New films load insert-only (first day wins), one audit row is appended per
     day, and a completion marker row per day is written last. ``on_new`` sees
     the parent rows (with their day) before the parent table is written.
@@ -35,7 +37,7 @@ def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
     clean = materialize(clean_catalog(docs, by=DAY))
     run_date = dt.date.today()
     try:
-        write_csv(clean, posixpath.join(out_dir, "export"), partition_by=DAY)
+        write_csv(clean, posixpath.join(out_dir, "export"), single_file=single_csv, partition_by=DAY)
         wh.ensure_tables()
         parent, per_day = append_new_by_day(wh, clean, DAY, before_parent=on_new)
         per_day = materialize(per_day)
@@ -52,10 +54,10 @@ def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
 
 
 def run_etl(spark: SparkSession, lake: DataFrame, wh, day, out_dir: str,
-            user: str | None = None, on_new=None) -> DataFrame:
+            user: str | None = None, on_new=None, single_csv: bool = False) -> DataFrame:
     """Clean the documents of ``day`` (mode and means over that day), export
     them as a headed CSV, load films not yet in the warehouse, append one audit
     row, and write the completion marker last. Returns the parent rows appended.
     A failure after cleaning is audited as FAILED with 0 and raised."""
-    parent = run_etl_days(spark, lake, wh, [day], out_dir, user, on_new)
+    parent = run_etl_days(spark, lake, wh, [day], out_dir, user, on_new, single_csv)
     return parent.select(*MOVIE_COLUMNS)

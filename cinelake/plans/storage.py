@@ -121,11 +121,11 @@ def partition_by_genre(spark: SparkSession, base: str) -> DataFrame:
 
 
 def collect_notebook_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The exploratory notebook's table from good detail pages, saved as one
-    headed CSV and read back."""
+    """The exploratory notebook's table from good detail pages, saved as a
+    headed CSV dataset (written in parallel) and read back."""
     rows = X.notebook_rows(read_table(spark, base, "web_pages"))
     path = posixpath.join(new_run_folder(spark, "notebook"), "movie.csv")
-    write_csv(rows, path, single_file=True)
+    write_csv(rows, path)
     schema = T.StructType([T.StructField("page_id", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in NOTEBOOK_COLUMNS])
     return read_csv(spark, path, schema)
@@ -183,9 +183,9 @@ def json_codec(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preprocess_notebook(spark: SparkSession, base: str) -> DataFrame:
-    """The exploratory notebook's processed table saved as one headed CSV, read back."""
+    """The exploratory notebook's processed table saved as a headed CSV dataset, read back."""
     from cinelake.operators.profile import preprocess_notebook as preprocess
     rows = preprocess(read_table(spark, base, "notebook_films").select(*NOTEBOOK_COLUMNS))
     path = posixpath.join(new_run_folder(spark, "notebook-processed"), "movie_processed.csv")
-    write_csv(rows, path, single_file=True)
+    write_csv(rows, path)
     return read_csv(spark, path, rows.schema)

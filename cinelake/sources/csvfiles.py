@@ -31,12 +31,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
 
     By default every task writes its own headed part file in parallel; with
     ``single_file`` the rows are gathered into one part file, which suits small
-    exports only. With ``partition_by`` there is one headed file per value of
-    that column, under `<column>=<value>/`.
+    exports only. With ``partition_by`` the rows go under `<column>=<value>/`
+    folders, each written by all tasks in parallel (one headed part file per
+    task and value); ``single_file`` then gives one file per value instead.
     """
     if partition_by:
-        df.repartition(partition_by).write.mode("overwrite").options(**_WRITE).partitionBy(
-            partition_by).csv(path)
+        out = df.repartition(partition_by) if single_file else df
+        out.write.mode("overwrite").options(**_WRITE).partitionBy(partition_by).csv(path)
         return
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**_WRITE).csv(path)
