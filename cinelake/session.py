@@ -41,11 +41,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage, so
-    later reads see exactly these rows even after writes to its sources or the
-    loss of an executor."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, cutting its lineage: later reads see exactly these rows even after
+    writes to its sources or the loss of an executor, stored compressed and
+    columnar so re-reads prune columns."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
