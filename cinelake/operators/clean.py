@@ -144,3 +144,27 @@ def clean_catalog(lake: DataFrame, by: str | None = None) -> DataFrame:
     else:
         filled = impute_mean(impute_mode(parsed, "release_year"))
     return fill_strings(filled).select(*keys[:-1], *CLEAN_COLUMNS)
+
+
+def recrawl_changes(lake: DataFrame, column: str = "score") -> DataFrame:
+    """Films whose re-crawls changed ``column``: one row per film and distinct
+    value (markers as null), numbered by first crawl time, with first and last
+    crawl time and number of crawls.
+
+    Versions are aggregated first (partially, per task), so a film crawled
+    millions of times contributes one row per distinct value; the window then
+    orders only one film's versions.
+    """
+    from pyspark.sql import Window
+    docs = null_sentinels(with_ids(lake), [column]).select(
+        "id", F.col(column).alias("value"), F.col("metadata.time_craw").alias("t"))
+    versions = docs.groupBy("id", "value").agg(
+        F.min("t").alias("first_seen"), F.max("t").alias("last_seen"),
+        F.count(F.lit(1)).alias("crawls"))
+    per_film = Window.partitionBy("id")
+    ordered = Window.partitionBy("id").orderBy(F.col("first_seen").asc_nulls_first(),
+                                               F.col("value").asc_nulls_first())
+    return (versions.withColumn("_versions", F.count(F.lit(1)).over(per_film))
+            .where(F.col("_versions") > 1)
+            .select("id", F.row_number().over(ordered).cast("int").alias("version"),
+                    F.col("value").alias(column), "first_seen", "last_seen", "crawls"))

@@ -147,3 +147,8 @@ def sql_over_view(spark: SparkSession, base: str) -> DataFrame:
 def preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The n clean films with the smallest ids, ascending (a top-n report)."""
     return clean_films(spark, base).orderBy("id").limit(n)
+
+
+def recrawl_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Films whose score changed between crawls, one row per distinct score."""
+    return C.recrawl_changes(lake_docs(spark, base), "score")

@@ -192,3 +192,17 @@ p AS (SELECT path, string_split(genre, ',') AS parts FROM g),
 q AS (SELECT path, parts, unnest(range(1, len(parts) + 1)) AS i FROM p)
 SELECT path, CAST(i AS INTEGER) AS pos, trim(parts[i]) AS genre FROM q
 """
+
+RECRAWL_CHANGES_SQL = """
+WITH docs AS (
+  SELECT id, CASE WHEN score IN ('[]', '-', ' -', 'NaN', 'N/A') THEN NULL ELSE score END AS value,
+         metadata.time_craw AS t
+  FROM lake_docs WHERE id IS NOT NULL),
+v AS (SELECT id, value, min(t) AS first_seen, max(t) AS last_seen, count(*) AS crawls
+      FROM docs GROUP BY id, value),
+c AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM v)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY first_seen NULLS FIRST,
+                                   value NULLS FIRST) AS INTEGER) AS version,
+       value AS score, first_seen, last_seen, crawls
+FROM c WHERE n > 1
+"""

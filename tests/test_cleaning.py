@@ -28,6 +28,7 @@ CASES = [
     (cleaning.impute_mode, Q.IMPUTE_MODE_SQL),
     (cleaning.top_by_count, Q.TOP_BY_COUNT_SQL),
     (cleaning.split_to_rows, Q.SPLIT_TO_ROWS_SQL),
+    (cleaning.recrawl_changes, Q.RECRAWL_CHANGES_SQL),
 ]
 
 
