@@ -91,10 +91,9 @@ def format_list_literal(pages: DataFrame) -> DataFrame:
 
 
 def listing_ids(listings: DataFrame) -> DataFrame:
-    """(page_id, film_id, position) of every listing page given: distinct ids of
-    anchor hrefs `/movie/<digits>`, numbered by first appearance on the page."""
-    parsed = with_parsed(listings.select("page_id", "html"))
-    links = parsed.select("page_id", F.posexplode("p.anchors").alias("pos", "href"))
+    """(page_id, film_id, position) of every parsed listing page given: distinct
+    ids of anchor hrefs `/movie/<digits>`, numbered by first appearance."""
+    links = listings.select("page_id", F.posexplode("anchors").alias("pos", "href"))
     ids = (links.select("page_id", "pos", F.regexp_extract("href", r"/movie/([0-9]+)", 1).alias("d"))
            .where(F.col("d") != "").select("page_id", "pos", F.col("d").try_cast("long").alias("film_id"))
            .where(F.col("film_id").isNotNull()))
@@ -104,9 +103,22 @@ def listing_ids(listings: DataFrame) -> DataFrame:
     return first.select("page_id", "film_id", F.row_number().over(on_page).cast("int").alias("position"))
 
 
-def listing_pages(pages: DataFrame) -> DataFrame:
-    return (keep_fetched_pages(pages).where(F.col("url").contains(LISTING_MARK))
-            .withColumn("page_no", F.regexp_extract("url", r"page=([0-9]+)", 1).try_cast("long")))
+def listing_pages(pages: DataFrame, url_pattern: str | None = None) -> DataFrame:
+    """Good fetches of listing urls, parsed in the scan stage to their anchors.
+
+    By default a listing url contains `/movie?page=`; ``url_pattern`` (a regex
+    whose group 1 is the page number) narrows that. Raw HTML is dropped here,
+    so later de-duplication and joins move only the links.
+    """
+    good = keep_fetched_pages(pages)
+    if url_pattern:
+        good = good.where(F.col("url").rlike(url_pattern)).withColumn(
+            "page_no", F.regexp_extract("url", url_pattern, 1).try_cast("long"))
+    else:
+        good = good.where(F.col("url").contains(LISTING_MARK)).withColumn(
+            "page_no", F.regexp_extract("url", r"page=([0-9]+)", 1).try_cast("long"))
+    parsed = with_parsed(good.select("page_id", "url", "fetched_at", "page_no", "html"))
+    return parsed.select("page_id", "url", "fetched_at", "page_no", F.col("p.anchors").alias("anchors"))
 
 
 def extract_listing_ids(pages: DataFrame) -> DataFrame:
@@ -116,9 +128,13 @@ def extract_listing_ids(pages: DataFrame) -> DataFrame:
         "page_id", "page_no", "position", "film_id")
 
 
-def latest_details(pages: DataFrame, cols: list[str]) -> DataFrame:
-    """Latest good fetch of each film's detail url."""
-    return latest_by(detail_pages(pages), "id", cols)
+def latest_details(pages: DataFrame, cols: list[str], parse: bool = False) -> DataFrame:
+    """Latest good fetch of each film's detail url; with ``parse`` the page is
+    parsed in the scan stage and carried as the struct `p` instead of HTML."""
+    details = detail_pages(pages)
+    if parse:
+        details = with_parsed(details.select("page_id", "id", "fetched_at", "html"))
+    return latest_by(details, "id", cols)
 
 
 def join_listing_details(pages: DataFrame) -> DataFrame:
@@ -128,10 +144,14 @@ def join_listing_details(pages: DataFrame) -> DataFrame:
                        "film_id").select(F.col("page_id").alias("listing_page_id"), "film_id", "detail_page_id")
 
 
+def _latest_listing_ids(listings: DataFrame) -> DataFrame:
+    latest = latest_by(listings, "url", ["page_id", "fetched_at", "page_no", "anchors"])
+    return listing_ids(latest).join(latest.select("page_id", "page_no"), "page_id")
+
+
 def add_crawl_provenance(pages: DataFrame) -> DataFrame:
     """Listing page, 1-based position and crawl time of every film with a good detail fetch."""
-    listings = latest_by(listing_pages(pages), "url", ["page_id", "fetched_at", "page_no", "html"])
-    ids = listing_ids(listings).join(listings.select("page_id", "page_no"), "page_id")
+    ids = _latest_listing_ids(listing_pages(pages))
     details = latest_details(pages, ["page_id", "fetched_at"])
     return ids.join(details.select(F.col("id").alias("film_id"), "fetched_at"), "film_id").select(
         F.col("page_no").alias("page"), F.col("position").alias("index"), "film_id",
@@ -142,14 +162,11 @@ def crawl_records(pages: DataFrame) -> DataFrame:
     """Daily crawl from stored pages: one record per (listing page N, listed film)
     whose detail page has a good fetch, with its detail fields and provenance.
     The latest fetch of each listing url and of each detail url counts."""
-    listed = (keep_fetched_pages(pages).where(F.col("url").rlike(LISTING_URL_END))
-              .withColumn("page_no", F.regexp_extract("url", LISTING_URL_END, 1).try_cast("int")))
-    listings = latest_by(listed, "url", ["page_id", "fetched_at", "page_no", "html"])
-    ids = listing_ids(listings).join(listings.select("page_id", "page_no"), "page_id")
-    details = latest_details(pages, ["page_id", "fetched_at", "html"])
-    chosen = ids.join(details.select(F.col("id").alias("film_id"), "fetched_at", "html"), "film_id")
-    parsed = with_parsed(chosen)
-    return parsed.select(
+    ids = _latest_listing_ids(listing_pages(pages, LISTING_URL_END)).withColumn(
+        "page_no", F.col("page_no").cast("int"))
+    details = latest_details(pages, ["page_id", "fetched_at", "p"], parse=True)
+    chosen = ids.join(details.select(F.col("id").alias("film_id"), "fetched_at", "p"), "film_id")
+    return chosen.select(
         F.col("page_no").alias("page"), F.col("position").alias("index"),
         F.col("film_id").alias("id"), *detail_record(F.col("p")),
         F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("time_craw"))
