@@ -24,7 +24,7 @@ from cinelake.sources.warehouse import AUDIT_TABLE, Warehouse
 class LoadResult:
     new_movies: DataFrame   # materialised parent rows appended by this run
     new_films: int
-    added: dict             # table name -> rows appended
+    added: dict             # parent rows appended (children are not counted)
 
 
 def current_user() -> str:
@@ -49,7 +49,7 @@ def append_new(wh: Warehouse, clean: DataFrame, before_parent=None) -> LoadResul
     new_films = materialize(new_rows_only(clean, wh.existing_keys("warehouse_movies")))
     parent = M.build_movie_info(new_films)
     n = new_films.count()
-    added = {"warehouse_movies": 0, "warehouse_directors": 0, "warehouse_genres": 0}
+    added = {"warehouse_movies": 0}
     if before_parent is not None:
         before_parent(parent)
     if n:
@@ -57,12 +57,10 @@ def append_new(wh: Warehouse, clean: DataFrame, before_parent=None) -> LoadResul
         added["warehouse_movies"] = n
     for table, shape in (("warehouse_directors", M.build_director_info),
                          ("warehouse_genres", M.build_movie_genres)):
+        # Reading a table while appending to it is safe: the scan's file list is
+        # fixed when the job is planned and the append commits atomically.
         missing = shape(clean).join(wh.existing_keys(table), "movie_id", "left_anti")
-        missing = materialize(missing)
-        k = missing.count()
-        if k:
-            wh.append(table, missing)
-            added[table] = k
+        wh.append(table, missing)
     return LoadResult(parent, n, added)
 
 
@@ -146,9 +144,7 @@ def append_new_by_day(wh: Warehouse, clean_days: DataFrame, by: str = "ingest_da
         wh.append("warehouse_movies", parent)
     for table, shape in (("warehouse_directors", M.build_director_info),
                          ("warehouse_genres", M.build_movie_genres)):
-        rows = materialize(shape(first_day_rows(clean_days, wh.existing_keys(table), by)))
-        if not rows.isEmpty():
-            wh.append(table, rows)
+        wh.append(table, shape(first_day_rows(clean_days, wh.existing_keys(table), by)))
     per_day = clean_days.select(by).distinct().join(
         new_films.groupBy(by).agg(F.count(F.lit(1)).alias("new_films")), by, "left").fillna(0, ["new_films"])
     return parent, per_day

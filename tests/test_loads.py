@@ -50,8 +50,9 @@ def test_stop_between_tables_heals(spark):
     assert wh.table("warehouse_directors").count() == 3
     assert wh.table("warehouse_genres").count() == 6
     again = load.incremental_load(wh, clean, dt.date(2025, 5, 2), "u")
-    assert again.new_films == 0 and again.added == {
-        "warehouse_movies": 0, "warehouse_directors": 0, "warehouse_genres": 0}
+    assert again.new_films == 0
+    assert wh.table("warehouse_directors").count() == 3
+    assert wh.table("warehouse_genres").count() == 6
 
 
 def test_missing_table_means_no_keys(spark):
