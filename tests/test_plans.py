@@ -10,7 +10,10 @@ def _plan(df) -> str:
 
 def test_search_filters_reach_the_scans(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = _plan(catalog.search_catalog(spark, sf001))
+    try:
+        plan = _plan(catalog.search_catalog(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(genre,Action)" in plan
     assert "EqualTo(language,English)" in plan
     assert "GreaterThanOrEqual(score,60.0)" in plan
