@@ -40,3 +40,15 @@ def test_projection_prunes_columns(spark, sf001):
     plan = _plan(cleaning.extract_year(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<path:string,release_year:string>" in scan
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    import os
+
+    from cinelake.__main__ import main
+    from cinelake.session import new_run_folder
+    out = new_run_folder(spark, "cli") + "/bands"
+    main(["catalog.score_bands", sf001, out])
+    back = spark.read.parquet(out)
+    assert back.columns == ["movie_id", "score", "band"]
+    assert back.count() == spark.read.parquet(os.path.join(sf001, "warehouse_movies.parquet")).count()
