@@ -40,7 +40,6 @@ def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
         write_csv(clean, posixpath.join(out_dir, "export"), single_file=single_csv, partition_by=DAY)
         wh.ensure_tables()
         parent, per_day = append_new_by_day(wh, clean, DAY, before_parent=on_new)
-        per_day = materialize(per_day)
     except Exception:
         failed = spark.createDataFrame([(d, 0) for d in days], f"{DAY} date, new_films bigint")
         audit_days(wh, failed, "FAILED", user, run_date)

@@ -133,8 +133,8 @@ def append_new_by_day(wh: Warehouse, clean_days: DataFrame, by: str = "ingest_da
     in the warehouse; each child table gains a film's rows from the first day
     the film appears while the table lacks it.
 
+    ``clean_days`` must be stable (materialised): it is read once per table.
     Returns (parent rows appended with their day, new films per day)."""
-    clean_days = materialize(clean_days)
     new_films = materialize(first_day_rows(clean_days, wh.existing_keys("warehouse_movies"), by))
     parent = M.build_movie_info(new_films).join(
         new_films.select(F.col("id").alias("movie_id"), by), "movie_id")

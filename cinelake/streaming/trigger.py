@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cinelake.plans.etl import run_etl_days
 from cinelake.plans.load import current_user
-from cinelake.session import materialize
 from cinelake.sources.warehouse import Warehouse
 from cinelake.streaming import events as E
 
@@ -58,9 +57,10 @@ def load_on_events(spark: SparkSession, records: DataFrame, lake: DataFrame, wh:
             return
 
         def log_new(parent: DataFrame) -> None:
+            # Reading the log while appending to it is safe: the scan's file
+            # list is fixed when the job is planned.
             known = wh.table(LOADED_FILMS).select("movie_id")
-            rows = materialize(parent.join(known, "movie_id", "left_anti")
-                               .withColumnRenamed("ingest_date", "event_day"))
+            rows = parent.join(known, "movie_id", "left_anti").withColumnRenamed("ingest_date", "event_day")
             wh.append(LOADED_FILMS, rows)
 
         run_etl_days(spark, lake, wh, todo, posixpath.join(out_dir, "runs", f"batch_{batch_id}"),
