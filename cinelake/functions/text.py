@@ -121,8 +121,9 @@ def force_https(c: Column | str) -> Column:
 
 
 def round_half_even(c: Column | str) -> Column:
-    """Round to whole units, exact halves to the even neighbour, as an int."""
-    return F.bround(_col(c), 0).cast("int")
+    """Round to whole units, exact halves to the even neighbour, as an int
+    (null when out of the int range, rather than failing the job)."""
+    return F.bround(_col(c), 0).try_cast("int")
 
 
 def normalize_year(c: Column | str) -> Column:

@@ -163,7 +163,7 @@ def crawl_records(pages: DataFrame) -> DataFrame:
     whose detail page has a good fetch, with its detail fields and provenance.
     The latest fetch of each listing url and of each detail url counts."""
     ids = _latest_listing_ids(listing_pages(pages, LISTING_URL_END)).withColumn(
-        "page_no", F.col("page_no").cast("int"))
+        "page_no", F.col("page_no").try_cast("int"))
     details = latest_details(pages, ["page_id", "fetched_at", "p"], parse=True)
     chosen = ids.join(details.select(F.col("id").alias("film_id"), "fetched_at", "p"), "film_id")
     return chosen.select(
