@@ -11,6 +11,8 @@ from cinelake.session import read_table
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Constraint violations of the lake and warehouse as rows: null keys, repeated keys,
+    orphan child rows and over-long strings."""
     return K.check_constraints(*[read_table(spark, base, t) for t in (
         "lake_docs", "warehouse_movies", "warehouse_directors", "warehouse_genres")])
 
