@@ -41,11 +41,21 @@ def check_constraints(lake: DataFrame, movies: DataFrame, directors: DataFrame,
         for name, child in (("warehouse_directors", directors), ("warehouse_genres", genres))
     ]
     tables = {"warehouse_movies": movies, "warehouse_directors": directors, "warehouse_genres": genres}
-    too_long = [
-        _shape(tables[t].where(F.length(c) > limit).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")),
-               "too_long", t, column=c)
-        for t, c, limit in LENGTH_LIMITS
-    ]
+    too_long = []
+    for table, df in tables.items():
+        limits = [(c, limit) for t, c, limit in LENGTH_LIMITS if t == table]
+        if not limits:
+            continue
+        # One scan per table for all its length rules: each row yields the
+        # names of its over-long columns.
+        over = F.filter(F.array(*[F.when(F.length(c) > limit, F.lit(c)) for c, limit in limits]),
+                        lambda x: x.isNotNull())
+        hits = df.select("movie_id", F.explode(over).alias("column_name"))
+        counted = hits.groupBy("column_name", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+        too_long.append(counted.select(
+            F.lit("too_long").alias("rule"), F.lit(table).alias("table_name"), "column_name",
+            F.col("movie_id").cast("bigint").alias("movie_id"), F.lit(None).cast("string").alias("path"),
+            F.col("n").cast("bigint").alias("n")))
     return reduce(DataFrame.unionByName, [null_key, dup, *orphans, *too_long])
 
 

@@ -175,10 +175,10 @@ def quality_profile(df: DataFrame) -> DataFrame:
         "missing": lambda c: F.count_if(c.isNull()),
         "distinct_values": F.count_distinct,
     })
-    totals = df.agg(F.count(F.lit(1)).alias("total_rows"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d"))
-    total = totals.select("total_rows").scalar()
-    dups = total - distinct_rows.select("d").scalar()
+    # Every column's filled plus missing cells is the row count: no extra scan.
+    total = F.col("non_null") + F.col("missing")
+    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d")).select("d").scalar()
+    dups = total - distinct_rows
     type_col = F.create_map(*[x for c, t in types.items() for x in (F.lit(c), F.lit(t))])
     pct = F.round(F.lit(100.0) * F.col("missing") / total, 2)
     return per_col.select(

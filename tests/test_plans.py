@@ -52,3 +52,28 @@ def test_command_line_runs_a_job(spark, sf001):
     back = spark.read.parquet(out)
     assert back.columns == ["movie_id", "score", "band"]
     assert back.count() == spark.read.parquet(os.path.join(sf001, "warehouse_movies.parquet")).count()
+
+
+def test_constraint_rules_on_built_rows(spark):
+    from cinelake.operators.constraints import check_constraints
+    lake = spark.createDataFrame([("/a.json", None), ("/b.json", 1)], "path string, id bigint")
+    movies = spark.createDataFrame(
+        [(1, "x" * 256, "s" * 51, "English"), (1, "ok", "Released", "l" * 51), (2, "ok", "Released", "English")],
+        "movie_id bigint, name string, status string, language string")
+    directors = spark.createDataFrame([(1, "d" * 101), (3, "orphan"), (None, "no key")],
+                                      "movie_id bigint, director_name string")
+    genres = spark.createDataFrame([(2, "Drama"), (2, "Drama"), (4, "g" * 101)], "movie_id bigint, genre string")
+    got = sorted((r.rule, r.table_name, r.column_name or "", r.movie_id or 0, r.path or "", r.n)
+                 for r in check_constraints(lake, movies, directors, genres).collect())
+    assert got == sorted([
+        ("null_key", "lake_docs", "", 0, "/a.json", 1),
+        ("duplicate_key", "warehouse_movies", "", 1, "", 2),
+        ("orphan", "warehouse_directors", "", 3, "", 1),
+        ("orphan", "warehouse_directors", "", 0, "", 1),
+        ("orphan", "warehouse_genres", "", 4, "", 1),
+        ("too_long", "warehouse_movies", "name", 1, "", 1),
+        ("too_long", "warehouse_movies", "status", 1, "", 1),
+        ("too_long", "warehouse_movies", "language", 1, "", 1),
+        ("too_long", "warehouse_directors", "director_name", 1, "", 1),
+        ("too_long", "warehouse_genres", "genre", 4, "", 1),
+    ])
