@@ -55,7 +55,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
     Large inputs already arrive in many splits and pass through unchanged; a
-    small input stored in few splits is redistributed round-robin first.
+    small input stored in few splits is redistributed round-robin first. Use it
+    on scan-level inputs: counting the partitions of a plan that holds a
+    shuffle would run that shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
