@@ -43,7 +43,12 @@ def valid_events(records: DataFrame, topic: str = "new_data") -> tuple[DataFrame
 def load_on_events(spark: SparkSession, records: DataFrame, lake: DataFrame, wh: Warehouse,
                    out_dir: str, user: str | None = None, trigger_once: bool = True) -> DataFrame:
     """Run the daily ETL for each new event day; returns the films loaded, with
-    the event day whose run appended them."""
+    the event day whose run appended them.
+
+    With ``trigger_once`` the stream drains what is available and stops; without
+    it the two streaming queries keep running in the session (see
+    `spark.streams.active`) and the returned table grows as events arrive.
+    """
     user = user or current_user()
     wh.ensure_tables({PROCESSED_DAYS: "event_day DATE", LOADED_FILMS: LOADED_DDL})
     valid, rejected = valid_events(records)
