@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from cinelake.schemas import MOVIE_COLUMNS
 
 
-def build_movie_info(clean: DataFrame) -> DataFrame:
-    """Parent rows: renamed key and money columns, numeric nulls as 0."""
+def build_movie_info(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parent rows: renamed key and money columns, numeric nulls as 0 (plus the
+    ``keep`` columns of ``clean`` unchanged)."""
     zero = F.lit(0.0)
     return clean.select(
-        F.col("id").alias("movie_id"), "name", "release_year",
+        *keep, F.col("id").alias("movie_id"), "name", "release_year",
         F.coalesce(F.col("runtime_h").cast("double"), zero).alias("runtime_h"),
         F.coalesce(F.col("score").cast("double"), zero).alias("score"),
         "status", "language",
         F.coalesce(F.col("budget_usd").cast("double"), zero).alias("budget"),
         F.coalesce(F.col("revenue_usd").cast("double"), zero).alias("revenue"),
         "image", "overview",
-    ).select(*MOVIE_COLUMNS)
+    ).select(*MOVIE_COLUMNS, *keep)
 
 
 # The same statement over a SQL view of the clean table.

@@ -136,8 +136,7 @@ def append_new_by_day(wh: Warehouse, clean_days: DataFrame, by: str = "ingest_da
     ``clean_days`` must be stable (materialised): it is read once per table.
     Returns (parent rows appended with their day, new films per day)."""
     new_films = materialize(first_day_rows(clean_days, wh.existing_keys("warehouse_movies"), by))
-    parent = M.build_movie_info(new_films).join(
-        new_films.select(F.col("id").alias("movie_id"), by), "movie_id")
+    parent = M.build_movie_info(new_films, keep=(by,))
     if before_parent is not None:
         before_parent(parent)
     if not new_films.isEmpty():
