@@ -39,7 +39,10 @@ def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
     try:
         write_csv(clean, posixpath.join(out_dir, "export"), single_file=single_csv, partition_by=DAY)
         wh.ensure_tables()
-        parent, per_day = append_new_by_day(wh, clean, DAY, before_parent=on_new)
+        parent, loaded = append_new_by_day(wh, clean, DAY, before_parent=on_new)
+        # Every requested day is audited, also one without documents (0 new films).
+        asked = spark.createDataFrame([(d,) for d in days], f"{DAY} date")
+        per_day = asked.join(loaded, DAY, "left").fillna(0, ["new_films"])
     except Exception:
         failed = spark.createDataFrame([(d, 0) for d in days], f"{DAY} date, new_films bigint")
         audit_days(wh, failed, "FAILED", user, run_date)

@@ -147,3 +147,14 @@ def test_bucketed_warehouse_joins_without_shuffle(spark):
         assert df.count() == 39 * 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_day_without_documents_is_audited(spark, sf001):
+    from cinelake.plans.etl import run_etl_days
+    from cinelake.session import read_table
+    lake = read_table(spark, sf001, "lake_docs")
+    wh = _wh(spark, "emptyday")
+    empty_day = dt.date(1999, 1, 1)
+    assert run_etl_days(spark, lake, wh, [empty_day], new_run_folder(spark, "empty-day"), "u").count() == 0
+    rows = wh.table(AUDIT_TABLE).collect()
+    assert [(r.num_records_processed, r.status) for r in rows] == [(0, "SUCCESS")]
