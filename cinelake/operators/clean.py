@@ -112,19 +112,20 @@ def impute_mean(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> Data
 def impute_mode_by(df: DataFrame, column: str, by: str) -> DataFrame:
     """Fill nulls of ``column`` with its mode within each ``by`` group (smallest on ties).
 
-    The per-group modes hold one row per group, e.g. one per day of a load.
+    The per-group modes hold one row per group (one per day of a load); the
+    join leaves it to adaptive execution to broadcast them when they are small.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
     modes = counts.groupBy(by).agg(F.max(F.struct(F.col("_n"), (-F.col(column)).alias("_neg"))).alias("_m"))
     modes = modes.select(by, (-F.col("_m._neg")).cast(df.schema[column].dataType).alias("_mode"))
-    return (df.join(F.broadcast(modes), by, "left")
+    return (df.join(modes, by, "left")
             .withColumn(column, F.coalesce(F.col(column), F.col("_mode"))).drop("_mode"))
 
 
 def impute_mean_by(df: DataFrame, by: str, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Fill nulls with each column's mean within each ``by`` group (one row per group)."""
     means = df.groupBy(by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    filled = df.join(F.broadcast(means), by, "left")
+    filled = df.join(means, by, "left")
     return filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in columns}).drop(
         *[f"_mean_{c}" for c in columns])
 
