@@ -160,3 +160,17 @@ def test_event_etl_restart_matches_one_run(spark, sf001):
     assert {r.event_day for r in once} <= set(days)
     rejects = spark.read.parquet(posixpath.join(out, "rejects"))
     assert sorted(r.offset for r in rejects.collect()) == [5, 6]
+
+
+def test_legacy_documents_with_bare_nan_read_as_text(spark):
+    # A made-up document in the legacy layout: indented, ASCII-escaped, bare NaN values.
+    text = ('{\n    "id": 7,\n    "name": "Ph\\u00edm(2025)",\n    "release_year": "04/04/2025 (PH",\n'
+            '    "genre": "[]",\n    "runtime": NaN,\n    "score": 0,\n    "director": NaN,\n'
+            '    "metadata": {\n        "page": 3,\n        "index": 3,\n'
+            '        "time_craw": "2025-04-08 15:11:18"\n    }\n}')
+    df = spark.createDataFrame([("batch_3/movie_43.json", text)], "file string, text string")
+    root = new_run_folder(spark, "legacy-docs")
+    D.write_documents(df, root).count()
+    r = D.read_documents(spark, root).collect()[0]
+    assert (r.id, r.name, r.runtime, r.score, r.director, r.genre) == ("7", "Phím(2025)", "NaN", "0", "NaN", "[]")
+    assert r.metadata.time_craw == "2025-04-08 15:11:18"
