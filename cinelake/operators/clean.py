@@ -130,20 +130,34 @@ def impute_mean_by(df: DataFrame, by: str, columns: Sequence[str] = NUMERIC_COLU
         *[f"_mean_{c}" for c in columns])
 
 
+def batch_statistics(parsed: DataFrame) -> list[Column]:
+    """The batch's fill values in one aggregate: the most frequent year (the
+    smallest on ties; its buffer holds one entry per distinct year) and the
+    mean of each numeric column."""
+    return [F.mode("release_year", deterministic=True).alias("release_year"),
+            *[F.avg(c).alias(c) for c in NUMERIC_COLUMNS]]
+
+
 def clean_catalog(lake: DataFrame, by: str | None = None) -> DataFrame:
     """Raw lake documents -> one typed, filled row per film (columns of CLEAN_COLUMNS).
 
     With ``by`` (such as `ingest_date`), every group is its own batch: one row
     per film and group, with modes and means taken within the group; the
-    group column is kept first.
+    group column is kept first. The fill values of all batches come from one
+    aggregate (a scalar subquery, or a join on the group column).
     """
     keys = [by, "id"] if by else ["id"]
     batch = latest_per_key(lake.select(*keys[:-1], "path", "metadata", "id", *TEXT_FIELDS), key=keys)
     parsed = parse_fields(null_sentinels(batch)).select(*keys[:-1], *CLEAN_COLUMNS)
+    filled_cols = ["release_year", *NUMERIC_COLUMNS]
     if by:
-        filled = impute_mean_by(impute_mode_by(parsed, "release_year", by), by)
+        stats = parsed.groupBy(by).agg(*[c.alias(f"_fill_{n}") for c, n in
+                                         zip(batch_statistics(parsed), filled_cols)])
+        filled = parsed.join(stats, by, "left").withColumns(
+            {c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in filled_cols})
     else:
-        filled = impute_mean(impute_mode(parsed, "release_year"))
+        stats = parsed.agg(F.struct(*batch_statistics(parsed)).alias("s")).scalar()
+        filled = parsed.withColumns({c: F.coalesce(F.col(c), stats.getField(c)) for c in filled_cols})
     return fill_strings(filled).select(*keys[:-1], *CLEAN_COLUMNS)
 
 

@@ -62,3 +62,12 @@ def test_search_without_genre_gives_a_row_per_genre(spark):
     rows = S.search_catalog(*_catalog(spark), language="English").collect()
     assert [r.genre for r in rows] == ["Action", "Comedy", "Drama"]
     assert {r.image for r in rows} == {"https://i"} and {r.runtime_h for r in rows} == {2}
+
+
+def test_batch_statistics_mode_ties_take_the_smallest_year(spark):
+    years = [2020, 2020, 2019, 2019, None]
+    df = spark.createDataFrame([(y, None, None, None, None) for y in years],
+                               "release_year int, runtime_h double, score double, budget_usd double, "
+                               "revenue_usd double")
+    row = df.agg(*C.batch_statistics(df)).first()
+    assert row.release_year == 2019 and row.score is None
