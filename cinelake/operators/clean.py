@@ -90,9 +90,9 @@ def parse_fields(df: DataFrame) -> DataFrame:
 
 
 def mode_value(df: DataFrame, column: str) -> Column:
-    """Scalar subquery: the most frequent non-null value, the smallest on ties."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    return counts.orderBy(F.desc("count"), F.asc(column)).limit(1).select(column).scalar()
+    """Scalar subquery: the most frequent non-null value, the smallest on ties
+    (the aggregate holds one entry per distinct value)."""
+    return df.agg(F.mode(column, deterministic=True)).scalar()
 
 
 def impute_mode(df: DataFrame, column: str) -> DataFrame:
@@ -115,9 +115,7 @@ def impute_mode_by(df: DataFrame, column: str, by: str) -> DataFrame:
     The per-group modes hold one row per group (one per day of a load); the
     join leaves it to adaptive execution to broadcast them when they are small.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
-    modes = counts.groupBy(by).agg(F.max(F.struct(F.col("_n"), (-F.col(column)).alias("_neg"))).alias("_m"))
-    modes = modes.select(by, (-F.col("_m._neg")).cast(df.schema[column].dataType).alias("_mode"))
+    modes = df.groupBy(by).agg(F.mode(column, deterministic=True).alias("_mode"))
     return (df.join(modes, by, "left")
             .withColumn(column, F.coalesce(F.col(column), F.col("_mode"))).drop("_mode"))
 
