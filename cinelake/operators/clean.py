@@ -109,25 +109,6 @@ def impute_mean(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> Data
     return df.withColumns({c: F.coalesce(F.col(c), means.getField(c)) for c in columns})
 
 
-def impute_mode_by(df: DataFrame, column: str, by: str) -> DataFrame:
-    """Fill nulls of ``column`` with its mode within each ``by`` group (smallest on ties).
-
-    The per-group modes hold one row per group (one per day of a load); the
-    join leaves it to adaptive execution to broadcast them when they are small.
-    """
-    modes = df.groupBy(by).agg(F.mode(column, deterministic=True).alias("_mode"))
-    return (df.join(modes, by, "left")
-            .withColumn(column, F.coalesce(F.col(column), F.col("_mode"))).drop("_mode"))
-
-
-def impute_mean_by(df: DataFrame, by: str, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Fill nulls with each column's mean within each ``by`` group (one row per group)."""
-    means = df.groupBy(by).agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
-    filled = df.join(means, by, "left")
-    return filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in columns}).drop(
-        *[f"_mean_{c}" for c in columns])
-
-
 def batch_statistics(parsed: DataFrame) -> list[Column]:
     """The batch's fill values in one aggregate: the most frequent year (the
     smallest on ties; its buffer holds one entry per distinct year) and the

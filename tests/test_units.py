@@ -25,8 +25,6 @@ def test_mode_prefers_smallest_year_on_ties(spark):
     df = spark.createDataFrame([(i, y) for i, y in enumerate(years)], "k int, y int")
     filled = {r.k: r.y for r in C.impute_mode(df, "y").collect()}
     assert [filled[i] for i in (4, 5, 6)] == [2019, 2019, 2019]
-    by_day = C.impute_mode_by(df.withColumn("d", F.lit(1)), "y", "d")
-    assert sorted(r.y for r in by_day.collect())[:3] == [2019, 2019, 2019]
 
 
 def test_mean_fill_and_all_null_column(spark):
