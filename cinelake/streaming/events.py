@@ -12,6 +12,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,20 +66,28 @@ def reject_rows(dec: DataFrame, reason: Column | None = None) -> DataFrame:
         (reason if reason is not None else F.lit("undecodable")).alias("reason"))
 
 
-def consume(spark: SparkSession, records: DataFrame, topic: str, out_dir: str,
-            trigger_once: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Decode one topic's records into ``out_dir/events`` and route undecodable
-    ones to ``out_dir/rejects``. Each output is a file sink with its own
-    checkpoint; returns the two outputs read back."""
+def start_consume(records: DataFrame, topic: str, out_dir: str,
+                  available_now: bool = False) -> list[StreamingQuery]:
+    """Start decoding one topic's records into `out_dir/events`, routing
+    undecodable ones to `out_dir/rejects`. Each output is a file sink with its
+    own checkpoint, so a restarted query delivers no record twice."""
     dec = decoded(records.where(F.col("topic") == topic))
     sinks = {"events": event_rows(dec), "rejects": reject_rows(dec)}
+    queries = []
     for name, df in sinks.items():
         writer = (df.writeStream.format("parquet")
                   .option("checkpointLocation", posixpath.join(out_dir, "_checkpoints", name)))
-        writer = writer.trigger(availableNow=True) if trigger_once else writer
-        q = writer.start(posixpath.join(out_dir, name))
-        if trigger_once:
-            q.awaitTermination()
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start(posixpath.join(out_dir, name)))
+    return queries
+
+
+def consume(spark: SparkSession, records: DataFrame, topic: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Drain what the topic holds now (see `start_consume`) and return the
+    events and rejects outputs read back."""
+    for q in start_consume(records, topic, out_dir, available_now=True):
+        q.awaitTermination()
     return (spark.read.parquet(posixpath.join(out_dir, "events")),
             spark.read.parquet(posixpath.join(out_dir, "rejects")))
 
