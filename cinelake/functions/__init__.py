@@ -7,6 +7,6 @@ from cinelake.functions.text import (
     strip_title_year,
 )
 from cinelake.functions.times import (
-    duration_text, format_stamps, seconds_between,
+    duration_text, format_stamps, seconds_between, stamp,
 )
 from cinelake.functions.codec import decode_json_object, encode_json

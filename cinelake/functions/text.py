@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from cinelake.schemas import SENTINELS
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# White space at either end, Unicode spaces such as the no-break space too.
+SPACE_ENDS = r"(?U)^\s+|\s+\z"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -70,8 +72,8 @@ def parse_runtime(c: Column | str, lenient: bool = False) -> Column:
     `<M>m` gives round(M / 60, 2) and a lone `<H>h` gives H.
     """
     c = _col(c)
-    stripped = F.regexp_replace(F.translate(c, "hm", ""), r"^\s+|\s+$", "")
-    tokens = F.split(stripped, r"\s+")
+    stripped = F.regexp_replace(F.translate(c, "hm", ""), SPACE_ENDS, "")
+    tokens = F.split(stripped, r"(?U)\s+")
     two_ints = (
         (F.size(tokens) == 2)
         & tokens.getItem(0).rlike(_INTEGER_PATTERN)
@@ -80,7 +82,7 @@ def parse_runtime(c: Column | str, lenient: bool = False) -> Column:
     strict = F.when(two_ints, _hours_plus_minutes(tokens.getItem(0), tokens.getItem(1)))
     if not lenient:
         return strict
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(c, SPACE_ENDS, "")
     minutes = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)m$", 1)
     hours = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)h$", 1)
     return (

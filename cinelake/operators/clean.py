@@ -132,7 +132,8 @@ def clean_catalog(lake: DataFrame, by: str | None = None) -> DataFrame:
     if by:
         stats = parsed.groupBy(by).agg(*[c.alias(f"_fill_{n}") for c, n in
                                          zip(batch_statistics(parsed), filled_cols)])
-        filled = parsed.join(stats, by, "left").withColumns(
+        # One row per batch (a calendar day): small enough to send to every task.
+        filled = parsed.join(F.broadcast(stats), by, "left").withColumns(
             {c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in filled_cols})
     else:
         stats = parsed.agg(F.struct(*batch_statistics(parsed)).alias("s")).scalar()

@@ -155,7 +155,7 @@ def add_crawl_provenance(pages: DataFrame) -> DataFrame:
     details = latest_details(pages, ["page_id", "fetched_at"])
     return ids.join(details.select(F.col("id").alias("film_id"), "fetched_at"), "film_id").select(
         F.col("page_no").alias("page"), F.col("position").alias("index"), "film_id",
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("time_craw"))
+        CF.stamp(F.col("fetched_at"), "second").alias("time_craw"))
 
 
 def crawl_records(pages: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def crawl_records(pages: DataFrame) -> DataFrame:
     return chosen.select(
         F.col("page_no").alias("page"), F.col("position").alias("index"),
         F.col("film_id").alias("id"), *detail_record(F.col("p")),
-        F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss").alias("time_craw"))
+        CF.stamp(F.col("fetched_at"), "second").alias("time_craw"))
 
 
 def notebook_rows(pages: DataFrame) -> DataFrame:

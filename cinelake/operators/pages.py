@@ -47,10 +47,13 @@ class _Element:
         return name in cls or " ".join(cls) == name
 
     def iter(self):
-        for child in self.children:
+        """All elements below, in document order, however deep they lie."""
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, _Element):
                 yield child
-                yield from child.iter()
+                waiting += child.children[::-1]
 
     def find(self, tag: str, cls: str | None = None) -> _Element | None:
         for el in self.iter():
@@ -61,13 +64,15 @@ class _Element:
     def find_all(self, tag: str) -> list[_Element]:
         return [el for el in self.iter() if el.tag == tag]
 
-    def strings(self, own_hidden: bool = False):
-        for child in self.children:
+    def strings(self):
+        hidden = self.tag in _HIDDEN_TEXT
+        waiting = [c for c in self.children[::-1] if not (hidden and isinstance(c, str))]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, str):
-                if own_hidden or self.tag not in _HIDDEN_TEXT:
-                    yield child
+                yield child
             elif child.tag not in _HIDDEN_TEXT:
-                yield from child.strings()
+                waiting += child.children[::-1]
 
     def text(self, strip: bool) -> str:
         if strip:
@@ -97,6 +102,13 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Sections that HTML does not know are comments up to the next `>`."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake import functions as CF
-from cinelake.operators.numbering import number_rows
+from cinelake.session import materialize
 from cinelake.schemas import SENTINELS
 
 
@@ -65,7 +65,7 @@ def missing_ratio(df: DataFrame, sentinels: Sequence[str] = SENTINELS) -> DataFr
         "missing": lambda c: F.count_if(_missing(c, sentinels)),
         "rows": lambda c: total,
     })
-    pct = F.round(F.lit(100.0) * F.col("missing") / F.col("rows"), 2)
+    pct = F.round(F.try_divide(F.lit(100.0) * F.col("missing"), F.col("rows")), 2)
     return counted.select("column_name", "missing", pct.alias("missing_pct"),
                           (pct > 50).alias("over_half"))
 
@@ -109,9 +109,17 @@ def categorical_profile(df: DataFrame) -> DataFrame:
     status = df.where(F.col("status").isNotNull()).select(F.lit("Status").alias("column_name"),
                                                           F.col("status").alias("value"))
     counts = tokens.unionByName(status).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("column_name").agg(
+    found = counts.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("num_diff_vals"),
         F.map_from_entries(F.collect_list(F.struct("value", "n"))).alias("distribution"))
+    return every_column(df, ["Genre", "Status", "Language"]).join(found, "column_name", "left").select(
+        "column_name", F.coalesce("num_diff_vals", F.lit(0).cast("long")).alias("num_diff_vals"),
+        F.coalesce("distribution", F.create_map().cast("map<string,bigint>")).alias("distribution"))
+
+
+def every_column(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per column name, so that a column without values keeps its row."""
+    return df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
 
 
 def numeric_values(df: DataFrame) -> DataFrame:
@@ -132,37 +140,53 @@ NUMERIC_PROFILE_COLUMNS = ["runtime_h", "score", "budget", "revenue"]
 QUARTILES = (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))
 
 
+def value_ranks(values: DataFrame) -> DataFrame:
+    """Distinct (column_name, value) with the number of values before it and up to it."""
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(counts.repartitionByRange(partitions, "column_name", "value")
+                         .withColumn("_piece", F.spark_partition_id()))
+    pieces = ranged.groupBy("column_name", "_piece").agg(F.sum("_c").alias("_sum"))
+    earlier = Window.partitionBy("column_name").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("column_name", "_piece", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("column_name", "_piece").orderBy("value")
+    upto = ranged.withColumn("_in", F.sum("_c").over(within)).join(offsets, ["column_name", "_piece"])
+    return upto.select("column_name", "value", (F.col("_off") + F.col("_in") - F.col("_c")).alias("_before"),
+                       (F.col("_off") + F.col("_in")).alias("_upto"))
+
+
 def numeric_profile(df: DataFrame) -> DataFrame:
     """Mean, sample std, min, interpolated quartiles and max per numeric column.
 
     Quartiles are exact, interpolated linearly between order statistics (rank
-    h = (n - 1) q, 0-based). Ranks come from a distributed numbering of the
-    values, so no column's values are ever gathered into one task; only the
-    six order statistics each column needs are picked out.
+    h = (n - 1) q, 0-based). Equal values are counted first, and running
+    totals of the counts give the ranks, so neither a column nor a frequent value
+    is ever gathered into one task.
     """
     values = numeric_values(df)
     stats = values.groupBy("column_name").agg(
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
         F.count("value").alias("_n"))
-    present = values.where(F.col("value").isNotNull())
-    ranked = number_rows(present, [F.col("value")], name="_r", partition_by=["column_name"])
+    ranked = value_ranks(values.where(F.col("value").isNotNull()))
     ranked = ranked.join(stats.select("column_name", "_n"), "column_name")
     h = {q: (F.col("_n") - 1) * F.lit(p) for q, p in QUARTILES}
     lo = {q: F.floor(h[q]) + 1 for q, _ in QUARTILES}
     hi = {q: F.ceil(h[q]) + 1 for q, _ in QUARTILES}
+    holds = lambda rank: (F.col("_before") < rank) & (rank <= F.col("_upto"))
     wanted = None
     for q, _ in QUARTILES:
-        cond = (F.col("_r") == lo[q]) | (F.col("_r") == hi[q])
+        cond = holds(lo[q]) | holds(hi[q])
         wanted = cond if wanted is None else wanted | cond
     picked = ranked.where(wanted).groupBy("column_name", "_n").agg(*[
         agg for q, _ in QUARTILES for agg in (
-            F.max(F.when(F.col("_r") == lo[q], F.col("value"))).alias(f"{q}_lo"),
-            F.max(F.when(F.col("_r") == hi[q], F.col("value"))).alias(f"{q}_hi"))])
+            F.max(F.when(holds(lo[q]), F.col("value"))).alias(f"{q}_lo"),
+            F.max(F.when(holds(hi[q]), F.col("value"))).alias(f"{q}_hi"))])
     quarts = picked.select("column_name", *[
         (F.col(f"{q}_lo") + (h[q] - F.floor(h[q])) * (F.col(f"{q}_hi") - F.col(f"{q}_lo"))).alias(q)
         for q, _ in QUARTILES])
-    return stats.join(quarts, "column_name", "left").select(
+    names = every_column(df, NUMERIC_PROFILE_COLUMNS)
+    return names.join(stats, "column_name", "left").join(quarts, "column_name", "left").select(
         "column_name", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
@@ -180,7 +204,7 @@ def quality_profile(df: DataFrame) -> DataFrame:
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d")).select("d").scalar()
     dups = total - distinct_rows
     type_col = F.create_map(*[x for c, t in types.items() for x in (F.lit(c), F.lit(t))])
-    pct = F.round(F.lit(100.0) * F.col("missing") / total, 2)
+    pct = F.round(F.try_divide(F.lit(100.0) * F.col("missing"), total), 2)
     return per_col.select(
         "column_name", type_col[F.col("column_name")].alias("data_type"), "non_null", "missing",
         pct.alias("missing_pct"), (pct > 50).alias("over_half"), "distinct_values",

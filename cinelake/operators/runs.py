@@ -70,8 +70,8 @@ def run_report(events: DataFrame) -> DataFrame:
     secs = CF.seconds_between(F.col("_start"), F.col("_end"))
     return tasks.join(runs, "run_id").select(
         "run_id", "task_id", F.upper("_status").alias("status"),
-        F.date_format("_start", "HH:mm:ss").alias("start_hms"),
-        F.coalesce(F.date_format("_end", "HH:mm:ss"), F.lit("-")).alias("end_hms"),
+        CF.stamp(F.col("_start"), "clock").alias("start_hms"),
+        F.coalesce(CF.stamp(F.col("_end"), "clock"), F.lit("-")).alias("end_hms"),
         CF.duration_text(secs).alias("duration"),
         F.coalesce(F.col("_error"), F.lit("")).alias("error"),
         overall.alias("run_status"), run_secs.alias("run_seconds"))

@@ -34,9 +34,9 @@ def run_etl_days(spark: SparkSession, lake: DataFrame, wh, days, out_dir: str,
     user = user or current_user()
     wanted = [F.lit(d).cast("date") for d in days]
     docs = lake.where(F.col(DAY).isin(wanted))
-    clean = materialize(clean_catalog(docs, by=DAY))
     run_date = dt.date.today()
     try:
+        clean = materialize(clean_catalog(docs, by=DAY))
         write_csv(clean, posixpath.join(out_dir, "export"), single_file=single_csv, partition_by=DAY)
         wh.ensure_tables()
         parent, loaded = append_new_by_day(wh, clean, DAY, before_parent=on_new)
@@ -60,6 +60,6 @@ def run_etl(spark: SparkSession, lake: DataFrame, wh, day, out_dir: str,
     """Clean the documents of ``day`` (mode and means over that day), export
     them as a headed CSV, load films not yet in the warehouse, append one audit
     row, and write the completion marker last. Returns the parent rows appended.
-    A failure after cleaning is audited as FAILED with 0 and raised."""
+    A failure, also of the cleaning, is audited as FAILED with 0 and raised."""
     parent = run_etl_days(spark, lake, wh, [day], out_dir, user, on_new, single_csv)
     return parent.select(*MOVIE_COLUMNS)

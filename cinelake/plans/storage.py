@@ -165,7 +165,7 @@ def publish_events(spark: SparkSession, base: str) -> DataFrame:
 
 def consume_events(spark: SparkSession, base: str, topic: str = "new_data") -> DataFrame:
     """Decode the control topic's records as a stream; undecodable ones go to rejects."""
-    stream = E.read_control_stream(spark, base, "control_events.parquet")
+    stream = E.read_control_stream(spark, posixpath.join(base, "control_events.parquet"))
     good, _ = E.consume(spark, stream, topic, new_run_folder(spark, "consume"))
     return good.select(*E.EVENT_COLUMNS)
 

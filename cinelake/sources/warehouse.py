@@ -94,7 +94,9 @@ def copy_table_layout(source: Warehouse, target: Warehouse, table: str) -> None:
     target.ensure_database()
     if target.exists(table):
         return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}"
+    # The catalog's description keeps text lengths, which the schema of a DataFrame lacks.
+    types = {r.col_name: r.data_type for r in source.spark.sql(f"DESCRIBE TABLE {source.name(table)}").collect()}
+    cols = ", ".join(f"`{f.name}` {types[f.name]}{'' if f.nullable else ' NOT NULL'}"
                      for f in source.schema(table).fields)
     source.spark.sql(f"CREATE TABLE IF NOT EXISTS {target.name(table)} ({cols}) USING parquet")
 

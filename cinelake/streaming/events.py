@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake import functions as CF
+from cinelake.operators.numbering import number_rows
 from cinelake.schemas import CONTROL_EVENT
 
 RECORD_SCHEMA = T.StructType([
@@ -29,14 +31,14 @@ RECORD_SCHEMA = T.StructType([
 EVENT_COLUMNS = ["topic", "partition", "offset", "key", "status", "event_ts", "source", "record_ts"]
 
 
-def read_control_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        kafka: dict | None = None) -> DataFrame:
+def read_control_stream(spark: SparkSession, table: str, kafka: dict | None = None) -> DataFrame:
     """Stream of control records, from Kafka when ``kafka`` options are given,
-    else from Parquet record files matching ``file_glob`` in ``folder``."""
+    else from the Parquet ``table``: one file, or a folder to which files may be added."""
     if kafka:
         return spark.readStream.format("kafka").options(**kafka).load()
-    return (spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", file_glob)
-            .parquet(folder))
+    # The file source takes a plain path for a folder; a pattern may also name one file.
+    head, last = table.rstrip("/")[:-1], table.rstrip("/")[-1]
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(f"{head}[{last}]")
 
 
 def decoded(records: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ def decoded(records: DataFrame) -> DataFrame:
 
 def event_time(text: Column) -> Column:
     """The event's own time, `yyyy-MM-dd HH:mm:ss`; null when absent or unreadable."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    well_formed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(well_formed, text.try_cast("timestamp_ntz"))
 
 
 def event_rows(dec: DataFrame) -> DataFrame:
@@ -94,21 +97,35 @@ def consume(spark: SparkSession, records: DataFrame, topic: str, out_dir: str) -
 
 def control_event(status: str, ts: Column, source: str) -> list[Column]:
     """Key `<status>_<yyyyMMddHHmmss>` and compact JSON value {status, timestamp, source}."""
-    key = F.concat(F.lit(status + "_"), F.date_format(ts, "yyyyMMddHHmmss"))
+    key = F.concat(F.lit(status + "_"), CF.stamp(ts, "compact"))
     value = CF.encode_json(F.lit(status).alias("status"),
-                           F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
+                           CF.stamp(ts, "second").alias("timestamp"),
                            F.lit(source).alias("source"))
     return [F.lit(status).alias("topic"), key.alias("key"), value.alias("value")]
 
 
 def publish(events: DataFrame, target: str | None = None, kafka: dict | None = None) -> None:
     """Send (topic, key, value) rows: to Kafka when ``kafka`` options are given,
-    else append them as control records to the Parquet topic folder ``target``.
-    A failed write raises."""
+    else append them as control records to the Parquet topic folder ``target``,
+    whose offsets go on from the last one there. A failed write raises."""
     out = events.select("topic", F.col("key").cast("binary").alias("key"),
                         F.col("value").cast("binary").alias("value"))
     if kafka:
         out.write.format("kafka").options(**kafka).save()
         return
-    (out.withColumn("partition", F.lit(0)).withColumn("timestamp", F.localtimestamp())
+    numbered = number_rows(out, [F.col("key"), F.col("value")], name="offset")
+    numbered = numbered.withColumn("offset", F.col("offset") + F.lit(last_offset(events.sparkSession, target)))
+    (numbered.withColumn("partition", F.lit(0)).withColumn("timestamp", F.localtimestamp())
      .withColumn("timestampType", F.lit(0)).write.mode("append").parquet(target))
+
+
+def last_offset(spark: SparkSession, target: str) -> int:
+    """The highest offset in a topic folder; -1 when it has none yet."""
+    try:
+        records = spark.read.schema(RECORD_SCHEMA).parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return -1
+    last = records.agg(F.max("offset")).first()[0]
+    return -1 if last is None else last

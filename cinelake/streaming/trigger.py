@@ -11,6 +11,7 @@ nothing, so at-least-once delivery of `foreachBatch` is enough.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,11 @@ def valid_events(records: DataFrame, topic: str = "new_data") -> tuple[DataFrame
     return valid, rejected
 
 
-def load_on_events(spark: SparkSession, records: DataFrame, lake: DataFrame, wh: Warehouse,
+def load_on_events(spark: SparkSession, records: DataFrame, read_lake: Callable[[], DataFrame], wh: Warehouse,
                    out_dir: str, user: str | None = None, trigger_once: bool = True) -> DataFrame:
     """Run the daily ETL for each new event day; returns the films loaded, with
-    the event day whose run appended them.
+    the event day whose run appended them. ``read_lake`` is called for each
+    micro-batch, so that documents landed since the start are seen.
 
     With ``trigger_once`` the stream drains what is available and stops; without
     it the two streaming queries keep running in the session (see
@@ -68,7 +70,7 @@ def load_on_events(spark: SparkSession, records: DataFrame, lake: DataFrame, wh:
             rows = parent.join(known, "movie_id", "left_anti").withColumnRenamed("ingest_date", "event_day")
             wh.append(LOADED_FILMS, rows)
 
-        run_etl_days(spark, lake, wh, todo, posixpath.join(out_dir, "runs", f"batch_{batch_id}"),
+        run_etl_days(spark, read_lake(), wh, todo, posixpath.join(out_dir, "runs", f"batch_{batch_id}"),
                      user, on_new=log_new)
         wh.append(PROCESSED_DAYS, spark.createDataFrame([(d,) for d in todo], "event_day date"))
 

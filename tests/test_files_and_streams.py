@@ -142,14 +142,14 @@ def test_event_etl_restart_matches_one_run(spark, sf001):
     src, out = posixpath.join(run, "topic"), posixpath.join(run, "out")
     wh = fresh("restart")
     _records(spark, src, first)
-    load_on_events(spark, E.read_control_stream(spark, src), lake, wh, out, "u")
+    load_on_events(spark, E.read_control_stream(spark, src), lambda: lake, wh, out, "u")
     _records(spark, src, later)
-    restarted = load_on_events(spark, E.read_control_stream(spark, src), lake, wh, out, "u").collect()
+    restarted = load_on_events(spark, E.read_control_stream(spark, src), lambda: lake, wh, out, "u").collect()
 
     src2, out2 = posixpath.join(run, "topic2"), posixpath.join(run, "out2")
     wh2 = fresh("once")
     _records(spark, src2, first + later)
-    once = load_on_events(spark, E.read_control_stream(spark, src2), lake, wh2, out2, "u").collect()
+    once = load_on_events(spark, E.read_control_stream(spark, src2), lambda: lake, wh2, out2, "u").collect()
 
     def key(r):
         return (r.movie_id, r.event_day)
