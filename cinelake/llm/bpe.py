@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 #: The split of byte-level BPE: contractions, words, numbers and symbols with one leading space, white space.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 LONGEST_CACHED = 40
 DECODE_BLOCK = 1 << 20
 
@@ -68,7 +68,8 @@ class Tokenizer:
         self.matches.make_automaton()
         for text, i in self.special.items():
             self.bytes_of[i] = text.encode()
-        self.size_of = np.array([len(b) for b in self.bytes_of], dtype=np.int64)
+        self.sizes = [len(b) for b in self.bytes_of]
+        self.size_of = np.array(self.sizes, dtype=np.int64)
         self.start_of = np.cumsum(self.size_of) - self.size_of
         self.table = np.frombuffer(b"".join(self.bytes_of), dtype=np.uint8)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -97,16 +98,15 @@ class Tokenizer:
 
     def word_ids(self, word: bytes) -> list[int]:
         n = len(word)
-        longest, size = [0] * n, self.size_of
+        longest = [-1] * n
         for end, token in self.matches.iter(word[::-1].decode("latin-1")):
-            start = n - 1 - end
-            if not longest[start] or size[token] > size[longest[start]]:
-                longest[start] = token
+            if longest[n - 1 - end] < 0:  # of those that start at one place the longest comes first
+                longest[n - 1 - end] = token
         path: list[int] = []
-        dead, at = bytearray(n + 1), 0
+        dead, at, sizes = bytearray(n + 1), 0, self.sizes
         token = longest[0]
         while at < n:
-            end = at + len(self.bytes_of[token])
+            end = at + sizes[token]
             if not dead[end] and (not path or self.fits(path[-1], token)):
                 path.append(token)
                 at = end
@@ -116,7 +116,7 @@ class Tokenizer:
             else:
                 dead[at] = 1
                 token = path.pop()
-                at -= len(self.bytes_of[token])
+                at -= sizes[token]
         return path
 
     def _word(self, word: str) -> bytes:
@@ -172,7 +172,8 @@ def encode_texts(docs: DataFrame, text: str = "text", into: str = "token_ids", p
         tokenizer = load(spec.value)
         return pd.Series([tokenizer.encode(t) for t in texts], dtype=object)
 
-    return docs.withColumn(into, encode(F.col(text)))
+    # Declared so that the ids are not computed again for every column that uses them.
+    return docs.withColumn(into, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", path: str | None = None) -> DataFrame:
