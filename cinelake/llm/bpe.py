@@ -69,6 +69,7 @@ class Tokenizer:
         for text, i in self.special.items():
             self.bytes_of[i] = text.encode()
         self.sizes = [len(b) for b in self.bytes_of]
+        self.packed = [i.to_bytes(4, "little") for i in range(size)]
         self.size_of = np.array(self.sizes, dtype=np.int64)
         self.start_of = np.cumsum(self.size_of) - self.size_of
         self.table = np.frombuffer(b"".join(self.bytes_of), dtype=np.uint8)
@@ -120,7 +121,7 @@ class Tokenizer:
         return path
 
     def _word(self, word: str) -> bytes:
-        packed = np.array(self.word_ids(word.encode("utf-8", "replace")), dtype="<u4").tobytes()
+        packed = b"".join([self.packed[i] for i in self.word_ids(word.encode("utf-8", "replace"))])
         if len(word) <= LONGEST_CACHED:
             if len(self.known) >= CACHED_WORDS:
                 self.known.clear()
@@ -134,7 +135,7 @@ class Tokenizer:
         known, out = self.known.get, []
         for part in parts:
             if part in self.special:
-                out.append(self.special[part].to_bytes(4, "little"))
+                out.append(self.packed[self.special[part]])
             else:
                 out.extend(known(w) or self._word(w) for w in WORDS.findall(part))
         return b"".join(out)
