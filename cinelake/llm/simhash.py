@@ -101,6 +101,13 @@ def near_links(prints: DataFrame, column: str = "fingerprint", radius: int = RAD
     return pairs.mapInPandas(compare, "a long, b long")
 
 
+def add_roots(prints: DataFrame, radius: int) -> DataFrame:
+    """Add ``root``, the smallest fingerprint of each one's group, to rows of distinct fingerprints."""
+    roots = connected_components(near_links(prints, radius=radius))
+    named = prints.join(roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left")
+    return named.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     words_each: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row: the smallest id
@@ -112,16 +119,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = materialize(add_fingerprints(rows, words_each=words_each).select("doc_id", "fingerprint"))
-    prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_links(prints, radius=radius))
-    named = prints.join(roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left")
-    named = named.withColumn("root", F.coalesce("root", "fingerprint"))
+    named = add_roots(materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))), radius)
     first = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return (rows.join(named.join(first, "root").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
-def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without near-duplicates of a smaller id. Rows without an id stay."""
-    gone = near_duplicates(docs, doc_id, text).where("doc_id != component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(materialize(gone.distinct()), doc_id, "left_anti").select(*docs.columns)
+def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  words_each: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """One row of each group of near-duplicates: that of the smallest id.
+
+    Texts that share an id are told apart, and repeated rows count as copies. A
+    row without an id stays only where no row of its group has one.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    own_id, own_text = F.col(f"row.`{doc_id}`"), F.col(f"row.`{text}`")
+    rows = rows.withColumn("key", F.struct(F.xxhash64(own_id, own_text).alias("a"), F.hash(own_text, own_id).alias("b")))
+    prints = add_fingerprints(rows.select(own_id.alias("doc_id"), own_text.alias("text"), "key"), words_each=words_each)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    best = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("best")))
+    chosen = materialize(add_roots(best, radius).groupBy("root").agg(F.min("best").alias("best")).select("best.key"))
+    # The join and the removal of repeated rows share one shuffle by key.
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
