@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.session import materialize
+
 LANGUAGES = ("de", "en", "es", "fr")
 #: Country suffixes of addresses and the language they speak for.
 SUFFIXES = {"at": "de", "de": "de", "es": "es", "fr": "fr", "mx": "es", "uk": "en", "us": "en"}
@@ -95,7 +97,7 @@ def host_priors(docs: DataFrame, host: Column, language: Column, languages=LANGU
 
     hosts = docs.select(host.alias("host"), language.alias("l")).groupBy("host").agg(
         *[F.count_if(F.col("l") == l).alias(f"n{i}") for i, l in enumerate(languages)])
-    hosts = hosts.withColumn("parent", F.regexp_replace("host", r"^[^.]*\.?", ""))
+    hosts = materialize(hosts).withColumn("parent", F.regexp_replace("host", r"^[^.]*\.?", ""))
     whole = [x or 0 for x in hosts.agg(*counts()).first()]  # one count per language
     shares = [(n + 1) / (sum(whole) + len(whole)) for n in whole]
     parents = hosts.groupBy("parent").agg(*counts())
@@ -128,7 +130,8 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", addres
     sent = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: 2^16 buckets per language
     heard = rows.select("row", text_evidence(sent, F.col(f"row.{text}"), languages).alias("heard"))
     spoken = F.col(f"row.{text}").rlike(r"\p{L}")
-    priors = host_priors(heard.where(spoken), host, best(F.col("heard"), languages), languages)
+    # Written first, so that texts are shuffled to join them only where the hosts are too many to send.
+    priors = materialize(host_priors(heard.where(spoken), host, best(F.col("heard"), languages), languages))
     suffix = F.element_at(F.create_map(*[F.lit(x) for kv in SUFFIXES.items() for x in kv]), F.substring_index(host, ".", -1))
     parts = [F.col("heard"), agreement(tag, languages, DECLARED_RIGHT),
              agreement(F.when(host.contains("."), suffix), languages, SUFFIX_RIGHT), F.col("prior")]
