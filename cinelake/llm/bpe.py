@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 #: The split of byte-level BPE: contractions, words, numbers and symbols with one leading space, white space.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+CACHED_PAIRS = 1 << 18
 LONGEST_CACHED = 40
 DECODE_BLOCK = 1 << 20
 
@@ -37,22 +38,45 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class Tokenizer:
-    """Encodes text to packed little-endian 32-bit ids, and back."""
+class Vocabulary:
+    """The bytes of each token, and decoding, which needs nothing else."""
 
     def __init__(self, spec: str):
         spec = json.loads(spec)
+        self.read(spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}, spec["model"]["merges"])
+
+    def read(self, vocab: dict[str, int], special: dict[str, int], merges: list) -> None:
         letters = byte_letters()
-        vocab = spec["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*vocab.values(), *self.special.values()])
-        self.bytes_of = [b""] * size
+        self.bytes_of = [b""] * (1 + max([*vocab.values(), *special.values()]))
         for token, i in vocab.items():
             self.bytes_of[i] = bytes(letters[c] for c in token)
-        ids = {b: i for i, b in enumerate(self.bytes_of) if b}
+        for text, i in special.items():
+            self.bytes_of[i] = text.encode()
+        self.size_of = np.array([len(b) for b in self.bytes_of], dtype=np.int64)
+        self.start_of = np.cumsum(self.size_of) - self.size_of
+        self.table = np.frombuffer(b"".join(self.bytes_of), dtype=np.uint8)
+
+    def decode(self, packed: bytes | None) -> str:
+        ids, out = np.frombuffer(packed or b"", dtype="<u4"), []
+        for i in range(0, len(ids), DECODE_BLOCK):
+            block = ids[i:i + DECODE_BLOCK]
+            sizes = self.size_of[block]
+            ends = np.cumsum(sizes)
+            places = np.repeat(self.start_of[block] - ends + sizes, sizes) + np.arange(ends[-1])
+            out.append(self.table[places].tobytes())
+        return b"".join(out).decode("utf-8", "replace")
+
+
+class Tokenizer(Vocabulary):
+    """Encodes text to packed little-endian 32-bit ids, and back."""
+
+    def read(self, vocab: dict[str, int], special: dict[str, int], merges: list) -> None:
+        super().read(vocab, special, merges)
+        self.special = special
+        ids = {self.bytes_of[i]: i for i in vocab.values()}
         self.joined: dict[tuple[int, int], int] = {}  # pair -> rank of its merge
         self.made_of: dict[int, tuple[int, int, int]] = {}  # token -> left, right, rank
-        for rank, merge in enumerate(spec["model"]["merges"]):
+        for rank, merge in enumerate(merges):
             left, right = (vocab[x] for x in (merge.split(" ") if isinstance(merge, str) else merge))
             token = ids[self.bytes_of[left] + self.bytes_of[right]]
             if token in self.made_of:
@@ -66,15 +90,10 @@ class Tokenizer:
         for b, i in ids.items():
             self.matches.add_word(b[::-1].decode("latin-1"), i)
         self.matches.make_automaton()
-        for text, i in self.special.items():
-            self.bytes_of[i] = text.encode()
         self.sizes = [len(b) for b in self.bytes_of]
-        self.packed = [i.to_bytes(4, "little") for i in range(size)]
-        self.size_of = np.array(self.sizes, dtype=np.int64)
-        self.start_of = np.cumsum(self.size_of) - self.size_of
-        self.table = np.frombuffer(b"".join(self.bytes_of), dtype=np.uint8)
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.sizes))]
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.fits = functools.lru_cache(maxsize=1 << 18)(self._fits)
+        self.fits = functools.lru_cache(maxsize=CACHED_PAIRS)(self._fits)
         self.known: dict[str, bytes] = {}
 
     def _border(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -140,20 +159,10 @@ class Tokenizer:
                 out.extend(known(w) or self._word(w) for w in WORDS.findall(part))
         return b"".join(out)
 
-    def decode(self, packed: bytes | None) -> str:
-        ids, out = np.frombuffer(packed or b"", dtype="<u4"), []
-        for i in range(0, len(ids), DECODE_BLOCK):
-            block = ids[i:i + DECODE_BLOCK]
-            sizes = self.size_of[block]
-            ends = np.cumsum(sizes)
-            places = np.repeat(self.start_of[block] - ends + sizes, sizes) + np.arange(ends[-1])
-            out.append(self.table[places].tobytes())
-        return b"".join(out).decode("utf-8", "replace")
-
 
 @functools.lru_cache(maxsize=2)
-def load(spec: str) -> Tokenizer:
-    return Tokenizer(spec)
+def load(spec: str, kind: type = Tokenizer) -> Vocabulary:
+    return kind(spec)
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -177,13 +186,27 @@ def encode_texts(docs: DataFrame, text: str = "text", into: str = "token_ids", p
     return docs.withColumn(into, encode.asNondeterministic()(F.col(text)))
 
 
+def encode_and_decode(docs: DataFrame, text: str = "text", into: str = "token_ids", decoded: str = "decoded", path: str | None = None) -> DataFrame:
+    """As `encode_texts` and then `decode_ids`, in one Python worker per task."""
+    spec = docs.sparkSession.sparkContext.broadcast(vocabulary(path))
+
+    @F.pandas_udf("struct<ids:binary,text:string>")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        tokenizer = load(spec.value)
+        ids = [tokenizer.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "text": [tokenizer.decode(i) for i in ids]}, dtype=object)
+
+    found = docs.withColumn(into, both.asNondeterministic()(F.col(text)))
+    return found.withColumn(decoded, F.col(f"{into}.text")).withColumn(into, F.col(f"{into}.ids"))
+
+
 def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", path: str | None = None) -> DataFrame:
     """Add ``into``: the text that packed token ids stand for; null ids give an empty text."""
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary(path))
 
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
-        tokenizer = load(spec.value)
+        tokenizer = load(spec.value, Vocabulary)
         return pd.Series([tokenizer.decode(p) for p in packed], dtype=object)
 
     return docs.withColumn(into, decode(F.col(ids)))

@@ -21,7 +21,7 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    both = bpe.decode_ids(bpe.encode_texts(docs))
+    both = bpe.encode_and_decode(docs)
     return both.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

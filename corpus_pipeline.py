@@ -41,7 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Packed token ids of each document, with their number and whether they decode to the text."""
-    both = bpe.decode_ids(bpe.encode_texts(docs))
+    both = bpe.encode_and_decode(docs)
     return both.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                        "token_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

@@ -57,6 +57,8 @@ def test_tokens_of_odd_and_whole_documents(spark, odd_docs, sf001):
         ids = library_once().encode(r.text or "", add_special_tokens=False).ids
         assert bytes(r.token_ids) == b"".join(i.to_bytes(4, "little") for i in ids)
         assert r.decoded == (r.text or "")
+    apart, together = bpe.decode_ids(bpe.encode_texts(docs)), bpe.encode_and_decode(docs)
+    assert together.columns == apart.columns and together.exceptAll(apart).isEmpty() and together.count() == docs.count()
 
 
 def quality_by_hand(text):
