@@ -134,10 +134,10 @@ def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     own_id, own_text = F.col(f"row.`{doc_id}`"), F.col(f"row.`{text}`")
-    rows = rows.withColumn("key", F.struct(F.xxhash64(own_id, own_text).alias("a"), F.hash(own_text, own_id).alias("b")))
-    prints = add_fingerprints(rows.select(own_id.alias("doc_id"), own_text.alias("text"), "key"), words_each=words_each)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
+    rows = rows.withColumns({"key": F.xxhash64(own_id, own_text), "check": F.hash(own_text, own_id)})
+    prints = add_fingerprints(rows.select(own_id.alias("doc_id"), own_text.alias("text"), "key", "check"), words_each=words_each)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "check")
     best = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("best")))
-    chosen = materialize(add_roots(best, radius).groupBy("root").agg(F.min("best").alias("best")).select("best.key"))
+    chosen = materialize(add_roots(best, radius).groupBy("root").agg(F.min("best").alias("best")).select("best.key", "best.check"))
     # The join and the removal of repeated rows share one shuffle by key.
-    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rows.join(chosen, ["key", "check"], "left_semi").dropDuplicates(["key", "check"]).select("row.*")
