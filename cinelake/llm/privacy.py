@@ -75,7 +75,7 @@ def base_spans(text: Column) -> Column:
 
 def telling_terms(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, terms)``: the terms in each document that disclose a
-    personal value, given documents with ``spans``."""
+    personal value, given documents with ``spans``. Copies of a text count once."""
     near = lambda s: F.concat(F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(s["start"], F.lit(CONTEXT_CHARS))),
                               F.lit(" | "), F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS)))
     values = docs.where(F.size("spans") > 0).select(F.explode("spans").alias("s"), "text").select(
@@ -85,11 +85,11 @@ def telling_terms(docs: DataFrame) -> DataFrame:
     together = materialize(together.where(F.col("together") >= MIN_CONTEXTS))
     mentions = docs.select("doc_id", "text_key", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("term"))
     mentions = materialize(mentions.join(together.select("term").distinct(), "term"))
-    spread = mentions.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    spread = mentions.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
     usual = places.groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
     share = F.col("together") / F.greatest("texts", "together")
     telling = together.join(spread, "term").where(share >= MIN_SHARE).join(usual, "value").where(
-        F.log2(share * F.lit(docs.count()) / F.col("contexts")) >= MIN_BITS)
+        F.log2(share * F.lit(docs.select("text_key").distinct().count()) / F.col("contexts")) >= MIN_BITS)
     return mentions.join(telling.select("term").distinct(), "term").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
@@ -102,7 +102,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).select(
         "row", F.col(f"row.{doc_id}").alias("doc_id"), F.coalesce(F.col(f"row.{text}"), F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text")).withColumn("spans", base_spans(F.col("text")))
+    rows = rows.withColumn("text_key", F.xxhash64(F.col(f"row.{text}"))).withColumn("spans", base_spans(F.col("text")))
     terms = materialize(telling_terms(rows.drop("row"))).alias("t")
     both = rows.alias("r").join(terms, F.expr("r.text_key = t.text_key and r.doc_id <=> t.doc_id"), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))

@@ -123,6 +123,15 @@ def test_terms_that_disclose_a_value_are_redacted(spark):
     assert out[11] is None and out[12] == "" and out[20] == rows[-40][1]
 
 
+def test_copies_do_not_hide_telling_terms(spark):
+    # Made-up person and addresses.
+    other = ["walks home early", "reads old letters", "sings in church", "paints blue doors", "keeps three goats"]
+    texts = [f"Today Zorblat {w} and hears from zed@mail.example now and then." for w in other]
+    texts += texts[:1] * 30 + [f"People walk from town today and hear nothing now and then, number {i}." for i in range(60)]
+    out = {r.doc_id: r.text for r in privacy.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(out[i].startswith("Today [TERM] ") for i in range(35)) and out[40] == texts[40]
+
+
 def test_overlapping_spans_are_redacted_once(spark):
     docs = spark.createDataFrame([(1, "call +4111 1111 1111 1111 now"), (2, "a@1.2.3.4 end")], "doc_id long, text string")
     out = {r.doc_id: r.text for r in privacy.redact(docs).collect()}
