@@ -1,9 +1,10 @@
 """URL verdicts by address rules, and by link-graph propagation where no rule fits.
 
 Trust flows along links from hosts that rules allow; distrust flows against
-them, from blocked hosts to those that link there. Both are personalised
-PageRank over the host graph, and a host whose distrust is high and exceeds its
-trust is blocked.
+them, from blocked hosts to those that link there. Trust is personalised PageRank
+over the host graph. Distrust is weighed by the share of a host's own links that
+lead to distrusted hosts, so it does not fade where many link to the same one. A
+host whose distrust is high and exceeds its trust is blocked.
 """
 
 from __future__ import annotations
@@ -52,12 +53,15 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return found.groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, passes: int = PASSES) -> DataFrame:
+def propagate(seeds: DataFrame, links: DataFrame, passes: int = PASSES, own_links: bool = False) -> DataFrame:
     """``(host, trust, distrust)`` from ``seeds`` (kind, host, score), kind being
-    trust or distrust. A seed without links keeps the share that does not travel."""
+    trust or distrust. A seed without links keeps the share that does not travel.
+
+    A host's distrust is split over all links to it or, with ``own_links``, passed
+    to each host that links there by the share of that host's own links."""
     out_of, into = links.groupBy("source").agg(F.sum("n").alias("all")), links.groupBy("target").agg(F.sum("n").alias("all"))
     along = links.join(out_of, "source").select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), (F.col("n") / F.col("all")).alias("share"))
-    against = links.join(into, "target").select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("n") / F.col("all")).alias("share"))
+    against = (links.join(out_of, "source") if own_links else links.join(into, "target")).select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), (F.col("n") / F.col("all")).alias("share"))
     flows = materialize(along.unionByName(against))
     start = materialize(seeds.select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score")))
     scores = start
@@ -73,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", html:
     """``(page_id, host, path, rule, verdict)`` for every page.
 
     Hosts most of whose pages a rule allows seed trust, hosts most of whose
-    pages a rule blocks seed distrust. Pages without a usable address have an
+    pages a rule blocks seed distrust, and so do hosts without pages here that
+    others link to and a rule blocks as a whole. Pages without a usable address have an
     empty host and path and are allowed, as are all hosts no distrust reaches.
     Missing html has no links. Repeated rows are judged alike; other columns are ignored.
     """
@@ -84,7 +89,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", html:
         F.avg((F.coalesce(F.col("fit.verdict"), F.lit("")) == "block").cast("int")).alias("distrust"))
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("share")) for k in ("trust", "distrust")])
     seeds = hosts.select("host", F.explode(kinds).alias("k")).where("k.share > 0.5").select("k.kind", "host", F.lit(1.0).alias("score"))
-    scores = propagate(seeds, materialize(host_links(read)))
+    links = materialize(host_links(read))
+    unseen = links.select(F.col("target").alias("host")).distinct().join(hosts, "host", "left_anti").withColumn("path", F.lit("/"))
+    blocked = unseen.where(matching_rule(rules)["verdict"] == "block").select(F.lit("distrust").alias("kind"), "host", F.lit(1.0).alias("score"))
+    scores = propagate(seeds.unionByName(blocked), links, own_links=True)
     bad = materialize(scores.where((F.col("distrust") >= BLOCK_FROM) & (F.col("distrust") > F.col("trust"))).select("host", F.lit("block").alias("found")))
     return ruled.drop("html").join(bad, "host", "left").select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),
