@@ -39,12 +39,12 @@ def trigram_buckets(text: str | None):
 
 def train(docs: DataFrame, text: str, label: str, languages=LANGUAGES, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Log-likelihood of each trigram bucket under each language, less the mean
-    over languages. Fitted on about ``sample_rows`` labelled rows, chosen by
-    hash; only counts per bucket reach the driver."""
+    over languages. Fitted on about ``sample_rows`` labelled texts, chosen by
+    hash, copies counting once; only counts per bucket reach the driver."""
     labelled = docs.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        F.col("label").isin(*languages) & F.col("text").isNotNull())
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+        F.col("label").isin(*languages) & F.col("text").isNotNull()).withColumn("key", F.xxhash64("text"))
+    share = min(1.0, sample_rows / max(1, labelled.select("key", "label").distinct().count()))
+    sample = labelled.where(F.pmod("key", F.lit(1 << 30)) < int(share * (1 << 30))).dropDuplicates(["key", "label"])
 
     def count(batches):
         counts = np.zeros((len(languages), 1 << BUCKET_BITS), dtype=np.int64)

@@ -173,6 +173,12 @@ def test_language_on_held_out_documents(spark, sf001):
     assert judged[0] > 0.97 and judged[1]
 
 
+def test_copies_count_once_in_the_language_model(spark):
+    rows = [("der und die von das ist", "de"), ("the and of that is", "en"), ("le et les une", "fr"), ("el de los que", "es")]
+    once, often = (language.train(spark.createDataFrame(r, "text string, lang string"), "text", "lang") for r in (rows, rows + rows[:1] * 500))
+    assert (once == often).all()
+
+
 def test_language_uses_other_evidence_for_short_texts(spark):
     rows = [(i, t, None, "a.b.example") for i, t in enumerate(["der und die von", "die und das ist"] * 40)] + [
         (100, "x", None, "a.b.example"), (101, "x", "fr-CA", None), (102, "12 34", "en", None), (103, None, "en", None), (104, "", None, None), (105, "x", None, "c.es")]
