@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, decontaminate, language, passages, privacy, quality, reshard, simhash, url_filter
-from cinelake.session import read_table
+from cinelake.llm import bpe, decontaminate, language, passages, privacy, quality, resample, reshard, simhash, token_files, url_filter, whitening
+from cinelake.session import new_run_folder, read_table
 
 #: Address rules of the crawl: verdict, and host with the start of the path.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -72,3 +72,21 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint of each document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, base, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drawn_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts, ranked; the others without a rank."""
+    return resample.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding along the sixteen leading components, each with unit variance."""
+    return whitening.whiten(read_table(spark, base, "embeddings"))
+
+
+def stored_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from compressed token files."""
+    folder = new_run_folder(spark, "tokens")
+    token_files.write_tokens(read_table(spark, base, "documents"), folder)
+    return token_files.read_ids(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
