@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.arrays import let, plain_words
+from cinelake.llm.arrays import let, plain_words, running
 from cinelake.session import materialize
 
 #: Matches start where a run starts or the last match ended, which keeps long runs linear.
@@ -44,17 +44,10 @@ def found(text: Column, pattern: Column | str, kind: str) -> Column:
     number = F.lit(KINDS.index(kind))
 
     def placed(values: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-        def step(so_far: Column, pair: Column) -> Column:
-            at = so_far["at"] + F.length(pair["gap"])
-            end = at + F.length(pair["value"])
-            span = F.struct(at.alias("start"), number.alias("kind"), end.alias("end"), pair["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
-
-        pairs = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda p: p["value"].isNotNull())
-        return F.aggregate(pairs, start, step, lambda done: done["spans"])
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        span = lambda value, end: F.struct((end - F.length(value)).alias("start"), number.alias("kind"), end.alias("end"), value.alias("value"))
+        return F.zip_with(values, running(steps, lambda a, b: a + b), span)
 
     return let(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
 
@@ -82,15 +75,17 @@ def telling_terms(docs: DataFrame) -> DataFrame:
         F.xxhash64("s.value").alias("value"), F.lower(near(F.col("s"))).alias("context"))
     places = values.select("value", F.xxhash64("context").alias("context"), F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))).alias("terms")).distinct()
     together = places.select("value", F.explode("terms").alias("term")).groupBy("term", "value").agg(F.count(F.lit(1)).alias("together"))
-    together = materialize(together.where(F.col("together") >= MIN_CONTEXTS))
-    mentions = docs.select("doc_id", "text_key", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("term"))
-    mentions = materialize(mentions.join(together.select("term").distinct(), "term"))
-    spread = mentions.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+    together = together.where(F.col("together") >= MIN_CONTEXTS)
+    words = F.array_distinct(F.filter(plain_words(F.col("text")), lambda w: F.length(w) >= 3))
+    # Words are counted over one copy of each text, as hashes: most are dropped before anything is joined.
+    copies = docs.select("text_key", F.transform(words, lambda w: F.xxhash64(w)).alias("words")).groupBy("text_key").agg(F.any_value("words").alias("words"))
+    spread = copies.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
     usual = places.groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
     share = F.col("together") / F.greatest("texts", "together")
-    telling = together.join(spread, "term").where(share >= MIN_SHARE).join(usual, "value").where(
+    telling = together.join(spread, F.xxhash64("term") == F.col("word")).where(share >= MIN_SHARE).join(usual, "value").where(
         F.log2(share * F.lit(docs.select("text_key").distinct().count()) / F.col("contexts")) >= MIN_BITS)
-    return mentions.join(telling.select("term").distinct(), "term").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    telling = materialize(telling.select("term").distinct())
+    return docs.select("doc_id", "text_key", F.explode(words).alias("term")).join(telling, "term").groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,19 +108,20 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, such as
     ``[EMAIL]``; overlapping spans become one. Null texts stay null."""
-    kinds, none = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS]), F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    kinds = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
-    def merge(so_far: Column, s: Column) -> Column:
-        last = F.element_at(so_far, -1)
-        new = F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
-        longer = F.struct(last["start"].alias("start"), last["kind"].alias("kind"), F.greatest(last["end"], s["end"]).alias("end"))
-        inside = (F.size(so_far) > 0) & (s["start"] < F.try_element_at(so_far, F.lit(-1))["end"])
-        return F.when(inside, F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(longer))).otherwise(F.concat(so_far, F.array(new)))
+    def merged(reach: Column) -> Column:
+        """Spans that start where all before have ended, each up to the start of the next such one."""
+        heads = F.filter(F.transform("spans", lambda s, i: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), i.alias("at"))),
+                         lambda s: s["start"] >= F.coalesce(F.get(reach, s["at"] - 1), F.lit(0)))
+        last = lambda h, i: F.coalesce(F.get(h, i + 1)["at"], F.size("spans")) - 1
+        return let(heads, lambda h: F.transform(h, lambda s, i: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), F.get(reach, last(h, i)).alias("end"))))
 
     def replaced(spans: Column) -> Column:
         before = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
         parts = F.transform(spans, lambda s, i: F.concat(F.substring(F.col("text"), before(i) + 1, s["start"] - before(i)), F.get(kinds, s["kind"])))
         return F.concat(F.array_join(parts, ""), F.substring(F.col("text"), F.element_at(spans, -1)["end"] + 1, F.length("text")))
 
-    clean = F.when(F.size("spans") == 0, F.col(f"row.{text}")).otherwise(let(F.aggregate("spans", none, merge), replaced))
+    clean = F.when(F.size("spans") == 0, F.col(f"row.{text}")).otherwise(
+        let(let(running(F.transform("spans", lambda s: s["end"]), lambda a, b: F.greatest(a, b)), merged), replaced))
     return find_personal_data(docs, doc_id, text).select(*[(clean if c == text else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
