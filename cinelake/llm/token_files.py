@@ -1,56 +1,58 @@
 """Token ids in compressed files that many tasks can decode at once.
 
-Ids are entropy-coded by a range asymmetric numeral system with one table of
-frequencies for all files. A dataset is a folder with two Parquet tables:
-
-``frequencies`` (``id, frequency``)
-    How often each id occurs, scaled to a sum of 2^20.
-
-``blocks``, one row per block of whole documents in ascending order of their ids
-    ``part, before``: order of the blocks, ``before`` being the number of ids in
-    earlier blocks of the same part. ``doc_ids, sizes``: the documents and their
-    numbers of ids. ``lanes``: how many coder states take turns, id by id.
+Ids are entropy-coded by a range asymmetric numeral system. A dataset is a folder
+of Parquet files. Each row holds a run of whole documents, in ascending order of
+their ids, with one table of frequencies for all its blocks:
+
+``part, before``
+    Order of the runs; ``before`` counts the ids in earlier runs of the same part.
+``doc_ids, sizes``
+    The documents and their numbers of ids.
+``frequencies``
+    How often each id from 0 on occurs, scaled to a sum of 2^20, as 32-bit integers.
+``blocks``
+    Up to 2^20 ids each. ``lanes``: how many coder states take turns, id by id.
     ``words``: the coded ids as 32-bit words. ``states, starts``: the checkpoints,
     one for every 256 turns: all states, and the first word read from there.
     ``checksums``: crc32 of the ids from one checkpoint to the next.
 
 A reader may start at any checkpoint; `decode_block` runs all of a block's
-checkpoints side by side.
+checkpoints side by side. Texts are put in order before they are encoded, so the
+ids themselves are never shuffled or stored uncompressed.
 """
 
 from __future__ import annotations
 
 import os
-import posixpath
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinelake.llm.bpe import WORDS, vocabulary
-from cinelake.session import materialize
 
 END_ID = 2
 SCALE_BITS = 20
 TURNS = 256  # between checkpoints
 BLOCK_IDS = 1 << 20
 MOST_LANES = 1024
+RUN_IDS = 1 << 23  # a run ends with the document that reaches this
 LOWEST = np.uint64(1 << 31)  # states stay in 2^31 .. 2^63 and move 32 bits at a time
-KNOWN_BYTES = 32 << 20
+KNOWN_BYTES = 128 << 20
 TEXT_BLOCK = 256
-BLOCKS = ("part long, before long, doc_ids array<long>, sizes array<long>, lanes int, words binary, "
-          "states binary, starts array<long>, checksums array<long>")
+BLOCK = "lanes int, words binary, states binary, starts array<long>, checksums array<long>"
+RUNS = f"part long, before long, doc_ids array<long>, sizes array<long>, frequencies binary, blocks array<struct<{BLOCK}>>"
 
 
 class WordEncoder:
     """Ids of whole texts by the tokenizers library, which splits byte-level text
     into words first; words that came before are looked up. The table of known
-    words is emptied when it exceeds ``KNOWN_BYTES``."""
+    words is emptied when it exceeds ``KNOWN_BYTES``, and goes with the task."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
@@ -61,38 +63,26 @@ class WordEncoder:
         self.size = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        packed, ends = np.fromiter(chain.from_iterable(each), dtype="<u4").tobytes(), np.cumsum([0] + [4 * len(i) for i in each]).tolist()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text; none for null."""
-        texts = [(t or "").encode("utf-8", "replace").decode() for t in texts]
-        whole = {i for i, t in enumerate(texts) if any(s in t for s in self.special)}
-        words = [[] if i in whole else WORDS.findall(t) for i, t in enumerate(texts)]
+        texts = [t or "" for t in texts]
+        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
+        words = [WORDS.findall(t) for t in texts]
+        for i in whole:
+            words[i] = []
         if self.size > KNOWN_BYTES:
             self.known, self.size = {}, 0
-        new = list({w for each in words for w in each if w not in self.known})
-        for word, ids in zip(new, self._ids(new)):
-            self.known[word] = ids
-            self.size += 200 + 5 * len(word)  # about what the two objects and their slot take
-        whole_ids = dict(zip(sorted(whole), self._ids([texts[i] for i in sorted(whole)])))
-        return [whole_ids[i] if i in whole else b"".join([self.known[w] for w in each]) for i, each in enumerate(words)]
-
-
-def encode_texts(docs: DataFrame, doc_id: str, text: str, path: str | None, end_id: int) -> DataFrame:
-    """``(doc_id, ids)``: packed ids of every text, with ``end_id`` after them."""
-    spec = docs.sparkSession.sparkContext.broadcast(vocabulary(path))
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def encode(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        encoder = WordEncoder(spec.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXT_BLOCK):
-                part = batch.slice(start, TEXT_BLOCK)
-                ids = [i + end for i in encoder.encode(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    return docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).mapInArrow(encode, "doc_id long, ids binary")
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, self._ids(new)))
+        self.size += 200 * len(new) + 5 * sum(map(len, new))  # about what the objects and their slots take
+        out = [b"".join(map(self.known.__getitem__, each)) for each in words]
+        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
+            out[i] = ids
+        return out
 
 
 @dataclass
@@ -103,21 +93,23 @@ class Frequencies:
     id_at: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, frequencies: np.ndarray) -> Frequencies:
-        each = np.zeros(int(ids.max()) + 1 if len(ids) else 1, dtype=np.uint64)
-        each[ids] = frequencies
-        return cls(each, np.cumsum(each) - each, np.repeat(np.arange(len(each), dtype=np.uint32), each.astype(np.int64)))
+    def of(cls, frequencies: np.ndarray) -> Frequencies:
+        each = frequencies.astype(np.uint64)
+        return cls(each, np.cumsum(each) - each, np.repeat(np.arange(len(each), dtype=np.uint32), frequencies.astype(np.int64)))
 
 
 def scaled(counts: np.ndarray) -> np.ndarray:
-    """Positive counts scaled to a sum of 2^SCALE_BITS, each at least 1."""
-    if len(counts) > 1 << SCALE_BITS:
+    """Counts scaled to a sum of 2^SCALE_BITS; what occurs gets at least 1."""
+    there = np.flatnonzero(counts)
+    spare = (1 << SCALE_BITS) - len(there)
+    if spare < 0:
         raise ValueError(f"more than {1 << SCALE_BITS} different ids")
-    spare = (1 << SCALE_BITS) - len(counts)
-    shares = counts / max(1, counts.sum()) * spare
-    out = np.floor(shares).astype(np.int64)
-    out[np.argsort(out - shares, kind="stable")[:spare - out.sum()]] += 1
-    return out + 1
+    shares = counts[there] / counts.sum() * spare
+    more = np.floor(shares).astype(np.int64)
+    more[np.argsort(more - shares, kind="stable")[:spare - more.sum()]] += 1
+    out = np.zeros(len(counts), dtype="<u4")
+    out[there] = more + 1
+    return out
 
 
 def encode_block(ids: np.ndarray, table: Frequencies) -> dict:
@@ -172,91 +164,81 @@ def decode_block(n: int, lanes: int, words: bytes, states: bytes, starts: list[i
     return ids
 
 
-def count_ids(encoded: DataFrame) -> pd.DataFrame:
-    """``(id, n)`` over all documents; one row per id of the vocabulary."""
-    def count(batches):
-        counts = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), TEXT_BLOCK):
-                ids = np.frombuffer(b"".join(batch["ids"][start:start + TEXT_BLOCK]), dtype="<u4")
-                more = np.bincount(ids, minlength=len(counts))
-                more[:len(counts)] += counts
-                counts = more
-        ids = np.flatnonzero(counts)
-        yield pd.DataFrame({"id": ids, "n": counts[ids]})
-
-    return encoded.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
-
-
-def write_ids(encoded: DataFrame, folder: str, partitions: int | None = None) -> None:
-    """Write ``(doc_id, ids)`` as a dataset in ``folder``, which must not hold one yet."""
-    spark = encoded.sparkSession
-    counts = count_ids(encoded)
-    frequencies = pd.DataFrame({"id": counts["id"], "frequency": scaled(counts["n"].to_numpy()) if len(counts) else counts["n"]})
-    spark.createDataFrame(frequencies, "id long, frequency long").coalesce(1).write.parquet(posixpath.join(folder, "frequencies"))
-    table = spark.sparkContext.broadcast(frequencies)  # as long as the vocabulary
-    number, numbers = pa.int64(), pa.list_(pa.int64())
-    schema = pa.schema({"part": number, "before": number, "doc_ids": numbers, "sizes": numbers, "lanes": pa.int32(),
-                        "words": pa.binary(), "states": pa.binary(), "starts": numbers, "checksums": numbers})
+def encode_run(part: int, before: int, doc_ids: list, packed: list[bytes]) -> dict:
+    """A row of the files: whole documents with their packed ids."""
+    ids = np.frombuffer(b"".join(packed), dtype="<u4")
+    frequencies = scaled(np.bincount(ids))
+    table = Frequencies.of(frequencies)
+    return {"part": part, "before": before, "doc_ids": doc_ids, "sizes": [len(p) // 4 for p in packed], "frequencies": frequencies.tobytes(),
+            "blocks": [encode_block(ids[i:i + BLOCK_IDS], table) for i in range(0, len(ids), BLOCK_IDS)]}
 
-    def blocks(batches):
-        used = Frequencies.of(table.value["id"].to_numpy(), table.value["frequency"].to_numpy())
-        doc_ids, held, size, before = [], [], 0, 0
 
-        def block(part):
-            ids = np.concatenate([np.frombuffer(packed, dtype="<u4") for packed in held])
-            row = {"part": part, "before": before, "doc_ids": doc_ids, "sizes": [len(p) // 4 for p in held]} | encode_block(ids, used)
-            return pa.RecordBatch.from_pylist([row], schema)
+def decode_run(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a row, and where each document ends."""
+    ends, table = np.cumsum(row["sizes"]), Frequencies.of(np.frombuffer(row["frequencies"], dtype="<u4"))
+    total = int(ends[-1])
+    blocks = [decode_block(min(BLOCK_IDS, total - i * BLOCK_IDS), *[block[c] for c in ("lanes", "words", "states", "starts", "checksums")], table)
+              for i, block in enumerate(row["blocks"])]
+    return np.concatenate(blocks).astype("<u4"), ends
 
+
+def write_tokens(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", path: str | None = None,
+                 end_id: int = END_ID, partitions: int | None = None) -> None:
+    """Write the ids of every text, each followed by ``end_id``, in ascending order
+    of document ids, to ``folder``, which must not exist yet.
+
+    Null and empty texts hold ``end_id`` alone. Documents without an id come first;
+    repeated rows and ids are written each. An empty table gives files without
+    documents; other columns are ignored. ``path`` names a byte-level tokenizer
+    file, by default byte_bpe_50k.json in TOKENIZER_DIR.
+    """
+    spark = docs.sparkSession
+    spec, end = spark.sparkContext.broadcast(vocabulary(path)), np.array([end_id], dtype="<u4").tobytes()
+    number, numbers = pa.int64(), pa.list_(pa.int64())
+    block = pa.struct({"lanes": pa.int32(), "words": pa.binary(), "states": pa.binary(), "starts": numbers, "checksums": numbers})
+    schema = pa.schema({"part": number, "before": number, "doc_ids": numbers, "sizes": numbers, "frequencies": pa.binary(), "blocks": pa.list_(block)})
+
+    def encode(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        encoder, part, before, size, doc_ids, packed = WordEncoder(spec.value), 0, 0, 0, [], []
         for batch in batches:
-            for part, doc_id, packed in zip(*[batch.column(c) for c in ("part", "doc_id", "ids")]):
-                doc_ids.append(doc_id.as_py())
-                held.append(packed.as_py())
-                size += len(held[-1]) // 4
-                if size >= BLOCK_IDS:
-                    yield block(part.as_py())
-                    doc_ids, held, size, before = [], [], 0, before + size
-        if held:
-            yield block(part.as_py())
+            for start in range(0, batch.num_rows, TEXT_BLOCK):
+                rows = batch.slice(start, TEXT_BLOCK)
+                part = rows.column("part")[0].as_py()
+                for i, ids in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text").to_pylist())):
+                    doc_ids.append(i)
+                    packed.append(ids + end)
+                    size += len(ids) // 4 + 1
+                    if size >= RUN_IDS:
+                        yield pa.RecordBatch.from_pylist([encode_run(part, before, doc_ids, packed)], schema)
+                        before, size, doc_ids, packed = before + size, 0, [], []
+        if packed:
+            yield pa.RecordBatch.from_pylist([encode_run(part, before, doc_ids, packed)], schema)
 
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["doc_id", F.xxhash64("ids")]
-    ranged = encoded.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    (ranged.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "ids").mapInArrow(blocks, BLOCKS)
-     .write.parquet(posixpath.join(folder, "blocks")))
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ordered.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "text").mapInArrow(encode, RUNS).write.parquet(folder)
 
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     """``(doc_id, start, ids)`` of every document in ``folder``: its packed ids, and the number of ids before it."""
-    frequencies = spark.read.parquet(posixpath.join(folder, "frequencies")).toPandas()
-    table = spark.sparkContext.broadcast(frequencies)
-    blocks = spark.read.parquet(posixpath.join(folder, "blocks"))
+    runs = spark.read.schema(RUNS).parquet(folder)
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
-    parts = blocks.select("part", size.alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
+    parts = runs.select("part", size.alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
     earlier = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     # One row per task that wrote, so both this window and the table sent to every reader are small.
     parts = F.broadcast(parts.select("part", F.coalesce(earlier, F.lit(0)).alias("earlier")))
 
     def decode(batches):
-        used = Frequencies.of(table.value["id"].to_numpy(), table.value["frequency"].to_numpy())
         for batch in batches:
-            for row in batch.to_pylist():
-                sizes = np.array(row["sizes"])
-                ids = decode_block(int(sizes.sum()), *[row[c] for c in ("lanes", "words", "states", "starts", "checksums")], used).astype("<u4")
-                ends = np.cumsum(sizes)
-                packed = [ids[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(row["earlier"] + row["before"] + ends - sizes), pa.array(packed, pa.binary())], ["doc_id", "start", "ids"])
-
-    return blocks.join(parts, "part").mapInArrow(decode, "doc_id long, start long, ids binary")
-
-
-def write_tokens(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text", path: str | None = None, end_id: int = END_ID) -> None:
-    """Write the ids of every text, each followed by ``end_id``, in ascending order of document ids.
-
-    Null and empty texts hold ``end_id`` alone. Documents without an id come first;
-    repeated rows and ids are written each. An empty table gives a dataset without
-    documents; other columns are ignored. ``path`` names a byte-level tokenizer
-    file, by default byte_bpe_50k.json in TOKENIZER_DIR.
-    """
-    write_ids(materialize(encode_texts(docs, doc_id, text, path, end_id)), folder)
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids, ends = decode_run(row)
+                starts = ends - row["sizes"]
+                packed = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(row["earlier"] + row["before"] + starts), pa.array(packed, pa.binary())], ["doc_id", "start", "ids"])
+
+    return runs.join(parts, "part").mapInArrow(decode, "doc_id long, start long, ids binary")

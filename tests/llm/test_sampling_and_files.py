@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinelake.llm import resample, token_files, whitening
+from cinelake.llm.bpe import vocabulary
 from cinelake.session import new_run_folder
 
 WORD_LIST = "red green blue one two three Éa été x1 σίγμα a b c d e f g h".split()
@@ -113,8 +114,7 @@ def test_nothing_to_whiten(spark):
 @pytest.mark.parametrize("n", [1, 2, 255, 257, 5000, 300_001])
 def test_coded_ids_come_back(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.4, n), 50_000)
-    each, counts = np.unique(ids, return_counts=True)
-    table = token_files.Frequencies.of(each, token_files.scaled(counts))
+    table = token_files.Frequencies.of(token_files.scaled(np.bincount(ids)))
     block = token_files.encode_block(ids, table)
     parts = [block[c] for c in ("lanes", "words", "states", "starts", "checksums")]
     assert (token_files.decode_block(n, *parts, table) == ids).all()
@@ -123,8 +123,7 @@ def test_coded_ids_come_back(n):
         token_files.decode_block(n, *parts, table)
 
 
-def test_token_files_hold_every_document(spark, monkeypatch):
-    monkeypatch.setattr(token_files, "KNOWN_BYTES", 2000)  # so that known words are given up now and then
+def test_token_files_hold_every_document(spark):
     texts = some_texts(400) + ["", None, "<|endoftext|> it's  two\n\n lines ", "word " * 30_000, "日本語 🙂​"]
     docs = [(7 * i % 1009 - 3, t) for i, t in enumerate(texts)] + [(None, "no id"), (11, "same id"), (11, "same id")]
     rows = spark.createDataFrame(docs, "doc_id long, text string").withColumn("ids", F.lit("a column of the same name"))
@@ -139,6 +138,22 @@ def test_token_files_hold_every_document(spark, monkeypatch):
     assert [r.start for r in got] == [sum(len(r.ids) // 4 for r in got[:i]) for i in range(len(got))]
 
 
+def test_run_of_several_blocks(monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 1000)
+    packed = [np.random.default_rng(i).integers(0, 300, i * 37 + 1).astype("<u4").tobytes() for i in range(40)]
+    row = token_files.encode_run(0, 0, list(range(40)), packed)
+    ids, ends = token_files.decode_run(row)
+    assert len(row["blocks"]) == -(-len(ids) // 1000) and ids.tobytes() == b"".join(packed) and len(ends) == 40
+
+
+def test_known_words_are_given_up(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 2000)
+    encoder = token_files.WordEncoder(vocabulary())
+    for text in some_texts(50):
+        assert encoder.encode([text, None]) == [np.array(encoder.tokenizer.encode(text).ids, dtype="<u4").tobytes(), b""]
+    assert len(encoder.known) < len(WORD_LIST)
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = new_run_folder(spark, "test-no-tokens")
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), folder)
