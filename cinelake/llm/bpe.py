@@ -17,17 +17,20 @@ import os
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: The split of byte-level BPE: contractions, words, numbers and symbols with one leading space, white space.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 CACHED_PAIRS = 1 << 18
 LONGEST_CACHED = 40
 DECODE_BLOCK = 1 << 20
+TEXT_BLOCK = 256  # texts per batch that leaves a task
 
 
 def byte_letters() -> dict[str, int]:
@@ -147,6 +150,11 @@ class Tokenizer(Vocabulary):
             self.known[word] = packed
         return packed
 
+    def forget(self) -> None:
+        """Give up what was kept for speed; Python workers outlive their tasks."""
+        self.known.clear()
+        self.fits.cache_clear()
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -190,14 +198,22 @@ def encode_and_decode(docs: DataFrame, text: str = "text", into: str = "token_id
     """As `encode_texts` and then `decode_ids`, in one Python worker per task."""
     spec = docs.sparkSession.sparkContext.broadcast(vocabulary(path))
 
-    @F.pandas_udf("struct<ids:binary,text:string>")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        tokenizer = load(spec.value)
-        ids = [tokenizer.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "text": [tokenizer.decode(i) for i in ids]}, dtype=object)
+    kept = docs.drop(into, decoded)
+    schema = T.StructType([*kept.schema.fields, T.StructField(into, T.BinaryType()), T.StructField(decoded, T.StringType())])
 
-    found = docs.withColumn(into, both.asNondeterministic()(F.col(text)))
-    return found.withColumn(decoded, F.col(f"{into}.text")).withColumn(into, F.col(f"{into}.ids"))
+    def both(batches):
+        tokenizer = load(spec.value)
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, TEXT_BLOCK):
+                    rows = batch.slice(start, TEXT_BLOCK)
+                    ids = [tokenizer.encode(t) for t in rows.column(text).to_pylist()]
+                    texts = [tokenizer.decode(i) for i in ids]
+                    yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary()), pa.array(texts, pa.string())], schema.names)
+        finally:
+            tokenizer.forget()
+
+    return kept.mapInArrow(both, schema)
 
 
 def decode_ids(docs: DataFrame, ids: str = "token_ids", into: str = "decoded", path: str | None = None) -> DataFrame:
