@@ -7,6 +7,9 @@ missing table as holding no keys; any other failure propagates.
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +69,23 @@ class Warehouse:
         cols = self.table(table).columns
         rows.select(*cols).write.insertInto(self.name(table))
 
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace all rows of ``table``, which ``rows`` may be computed from.
+
+        The new rows are written to a folder of their own, with the table's layout;
+        then the table is pointed there in one step. A run stopped before that step
+        leaves the old rows, one stopped after it the new ones. The old folder stays
+        for readers that are still at work."""
+        run = uuid.uuid4().hex[:12]
+        new = f"{table}_{run}"
+        home = self.spark.catalog.getDatabase(self.database).locationUri
+        path = posixpath.join(home, f"{table}-{run}").replace("'", "\\'")
+        self.spark.sql(f"CREATE TABLE {self.name(new)} LIKE {self.name(table)} USING parquet LOCATION '{path}'")
+        self.append(new, rows)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        self.spark.sql(f"DROP TABLE {self.name(new)}")  # external: only its name goes
+        self.spark.catalog.refreshTable(self.name(table))
+
     def list_tables(self, excluded: list[str] = REPLICATION_EXCLUDED) -> list[str]:
         """Tables (not views) of the database whose names are not excluded."""
         out = []

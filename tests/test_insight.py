@@ -1,9 +1,14 @@
 """Similar films, warehouse refresh, forecasts and run history, against reference SQL and hand-written rows."""
 
+import datetime as dt
+
 import pytest
 
 from cinelake.operators import similar
-from cinelake.plans import insight, insight_sql
+from cinelake.plans import insight, insight_sql, refresh
+from cinelake.schemas import TEXT_FIELDS
+from cinelake.session import new_run_folder
+from cinelake.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, duck_for
 
 
@@ -12,3 +17,69 @@ def test_similar_films(spark, odd, monkeypatch, most):
     monkeypatch.setattr(similar, "MOST_FEATURES", most)  # with 2, most films are compared one by one
     got = insight.similar_films(spark, odd)
     assert_matches_sql(got, duck_for(odd), insight_sql.SIMILAR_FILMS_SQL)
+
+
+@pytest.fixture
+def small_warehouse(spark):
+    run = new_run_folder(spark, "refresh-test")
+    wh = Warehouse(spark, f"wh_{run[-12:]}", location=f"{run}/warehouse")
+    wh.ensure_tables()
+    film = lambda i, score, revenue=0.0: (i, f"Film {i}", 2001, 1.5, score, "Released", "English", 5.0, revenue, "x", "y")
+    wh.append("warehouse_movies", spark.createDataFrame([film(1, 50.0), film(2, 60.0, 9.0), film(3, 70.0), film(4, 10.0)], wh.schema("warehouse_movies")))
+    wh.append("warehouse_directors", spark.createDataFrame([(1, "Ann"), (2, "Bo"), (2, "Bo"), (3, "Cy"), (77, "Orphan")], wh.schema("warehouse_directors")))
+    wh.append("warehouse_genres", spark.createDataFrame([(1, "Drama"), (2, "War"), (2, "Drama"), (3, "War"), (4, "N/A")], wh.schema("warehouse_genres")))
+    return wh
+
+
+def lake_rows(spark):
+    """Made-up documents: a new score, an unchanged film with repeated director rows, a new genre list, a film not loaded."""
+    doc = lambda i, day, **v: (f"/{i}/{day}", None, 1, i, *[v.get(c) for c in TEXT_FIELDS], (1, 1, f"2025-04-{day} 00:00:00"))
+    rows = [doc(1, 10, score="40"), doc(1, 11, score="55", name="Film 1(2001)", revenue="-", budget="$5.0000001", director="N/A"),
+            doc(2, 11, score="60", director="Bo", genre="['Drama', 'War']", revenue="-"), doc(3, 11, genre="['Drama', 'War']"), doc(5, 11, score="1")]
+    text = ", ".join(f"{c} string" for c in TEXT_FIELDS)
+    return spark.createDataFrame(rows, f"path string, ingest_date date, batch int, id long, {text}, metadata struct<page:int,index:int,time_craw:string>")
+
+
+def tables_of(wh):
+    return {t: sorted(map(tuple, wh.table(t).collect()), key=str) for t in ("warehouse_movies", "warehouse_directors", "warehouse_genres")}
+
+
+def test_refresh_changes_only_what_is_known(spark, small_warehouse):
+    wh, topic = small_warehouse, new_run_folder(spark, "refresh-topic")
+    before = tables_of(wh)
+    changed = {r.movie_id: r for r in refresh.refresh_warehouse(wh, lake_rows(spark), topic).collect()}
+    assert sorted(changed) == [1, 2, 3] and changed[1].score == 55.0 and changed[1].name == "Film 1" and changed[2].revenue == 9.0
+    after = tables_of(wh)
+    assert after["warehouse_directors"] == sorted([(1, "Ann"), (2, "Bo"), (3, "Cy"), (77, "Orphan")], key=str)
+    assert after["warehouse_genres"] == sorted([(1, "Drama"), (2, "War"), (2, "Drama"), (3, "Drama"), (3, "War"), (4, "N/A")], key=str)
+    assert len(after["warehouse_movies"]) == 4 and before["warehouse_movies"][1:] == after["warehouse_movies"][1:]
+    assert refresh.refresh_warehouse(wh, lake_rows(spark), topic).count() == 0 and tables_of(wh) == after
+    events = spark.read.parquet(topic).collect()
+    assert len(events) == 1 and events[0].topic == "update_warehouse" and bytes(events[0].key).startswith(b"update_warehouse_2")
+
+
+def test_stopped_refresh_is_finished_by_the_next_one(spark, small_warehouse, monkeypatch):
+    wh, topic, replace = small_warehouse, new_run_folder(spark, "refresh-topic"), Warehouse.replace
+
+    def stop_at_genres(self, table, rows):
+        if table == "warehouse_genres":
+            raise InterruptedError
+        replace(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", stop_at_genres)
+    with pytest.raises(InterruptedError):
+        refresh.refresh_warehouse(wh, lake_rows(spark), topic)
+    monkeypatch.setattr(Warehouse, "replace", replace)
+    assert [r.movie_id for r in refresh.refresh_warehouse(wh, lake_rows(spark), topic).collect()] == [3]
+    assert (3, "Drama") in tables_of(wh)["warehouse_genres"] and spark.read.parquet(topic).count() == 1
+
+
+def test_retired_films_leave_all_tables(spark, small_warehouse):
+    page = lambda i, film, status, hour: (i, f"https://x.test/movie/{film}", status, dt.datetime(2025, 4, 1, hour))
+    pages = spark.createDataFrame([page(1, 2, 200, 1), page(2, 2, 404, 2), page(3, 1, 404, 1), page(4, 1, 503, 2), page(5, 77, 404, 1), page(6, 900, 404, 1),
+                                   page(7, "3-name", 404, 1)], "page_id long, url string, status_code int, fetched_at timestamp_ntz")
+    got = sorted(map(tuple, refresh.retire_films(small_warehouse, pages).collect()))
+    assert got == [(2, "Film 2", 2, 2), (77, None, 1, 0)]
+    left = tables_of(small_warehouse)
+    assert {r[0] for r in left["warehouse_movies"]} == {1, 3, 4} and {r[0] for r in left["warehouse_directors"]} == {1, 3}
+    assert refresh.retire_films(small_warehouse, pages).count() == 0
