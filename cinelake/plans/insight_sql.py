@@ -19,3 +19,36 @@ SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similari
        similar_id, similarity
 FROM pairs QUALIFY rank <= 10
 """
+
+# The latest delivery at or before each record, by an as-of join.
+TRACE_EVENTS_SQL = """
+WITH latest AS (SELECT run_id, arg_max(status, seq) AS status, arg_max(event_time, seq) AS delivered_at
+                FROM task_events WHERE task_id = 'trigger_etl' GROUP BY run_id),
+runs AS (SELECT delivered_at, max(run_id) AS run_id FROM latest WHERE status = 'success' GROUP BY delivered_at)
+SELECT topic, "partition", "offset", "timestamp" AS record_ts, run_id, delivered_at
+FROM control_events c ASOF LEFT JOIN runs r ON c."timestamp" >= r.delivered_at
+"""
+
+# Films by expected changes of their score since the last crawl.
+PLAN_RECRAWL_SQL = r"""
+WITH crawls AS (
+  SELECT id, try_strptime(metadata.time_craw, '%Y-%m-%d %H:%M:%S') AS t, max(TRY_CAST(nullif(score, 'NaN') AS DOUBLE)) AS score
+  FROM lake_docs WHERE id IS NOT NULL AND t IS NOT NULL GROUP BY ALL),
+known AS (SELECT id, score <> lag(score) OVER (PARTITION BY id ORDER BY t) AS changed FROM crawls WHERE score IS NOT NULL),
+changes AS (SELECT id, count(*) FILTER (changed) AS changes FROM known GROUP BY id),
+films AS (
+  SELECT id, max(t) AS last_crawl, epoch_us(max(t)) / 86400e6 - epoch_us(min(t)) / 86400e6 AS watched, coalesce(any_value(changes), 0) AS changes
+  FROM crawls LEFT JOIN changes USING (id) GROUP BY id),
+whole AS (SELECT max(last_crawl) AS now, sum(watched) / nullif(sum(changes), 0) AS rate FROM films)
+SELECT id, last_crawl, changes, coalesce((epoch_us(now) - epoch_us(last_crawl)) / 86400e6 * (changes + 1) / (watched + rate), 0) AS expected_changes
+FROM films, whole ORDER BY expected_changes DESC, last_crawl, id LIMIT 1000
+"""
+
+# The state after all updates.
+MONITOR_RUNS_SQL = """
+WITH latest AS (SELECT run_id, task_id, max(seq) AS seq, arg_max(status, seq) AS status, arg_max(event_time, seq) AS event_time FROM task_events GROUP BY ALL)
+SELECT run_id, bool_and(status IN ('success', 'failed')) AS complete, bool_or(status = 'failed') AS failed,
+       CASE WHEN bool_or(status = 'failed') THEN 'failed' WHEN bool_and(status = 'success') THEN 'success' ELSE 'running' END AS status,
+       count(*) FILTER (status NOT IN ('success', 'failed')) AS open_tasks, arg_max(task_id, seq) AS last_task, arg_max(event_time, seq) AS last_update
+FROM latest GROUP BY run_id
+"""

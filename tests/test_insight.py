@@ -1,14 +1,18 @@
 """Similar films, warehouse refresh, forecasts and run history, against reference SQL and hand-written rows."""
 
 import datetime as dt
+import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinelake.operators import similar
+from cinelake.operators import forecast, similar
 from cinelake.plans import insight, insight_sql, refresh
 from cinelake.schemas import TEXT_FIELDS
 from cinelake.session import new_run_folder
 from cinelake.sources.warehouse import Warehouse
+from cinelake.streaming import monitor
 from tests.compare import assert_matches_sql, duck_for
 
 
@@ -83,3 +87,39 @@ def test_retired_films_leave_all_tables(spark, small_warehouse):
     left = tables_of(small_warehouse)
     assert {r[0] for r in left["warehouse_movies"]} == {1, 3, 4} and {r[0] for r in left["warehouse_directors"]} == {1, 3}
     assert refresh.retire_films(small_warehouse, pages).count() == 0
+
+
+@pytest.mark.parametrize("name", ["trace_events", "plan_recrawl", "monitor_runs"])
+def test_run_history_and_recrawl_plan(spark, odd, name):
+    assert_matches_sql(getattr(insight, name)(spark, odd), duck_for(odd), getattr(insight_sql, f"{name.upper()}_SQL"))
+
+
+def test_runs_followed_in_parts_with_a_restart(spark, odd):
+    updates, folder = spark.read.parquet(f"{odd}/task_events.parquet"), new_run_folder(spark, "follow-test")
+    for part in (2, 0, 1):  # later updates come first, and each part in a stream of its own
+        updates.where(F.col("seq") % 3 == part).write.mode("append").parquet(f"{folder}/in")
+        stream = spark.readStream.schema(updates.schema).parquet(f"{folder}/in")
+        monitor.follow_runs(stream, f"{folder}/out", available_now=True).awaitTermination()
+    assert_matches_sql(monitor.current_runs(spark, f"{folder}/out"), duck_for(odd), insight_sql.MONITOR_RUNS_SQL)
+
+
+FILM = "id long, budget_usd double, runtime_h double, score double, release_year int, language string, status string, revenue_usd double"
+
+
+def test_forecasts_follow_the_budget(spark):
+    rng = random.Random(4)
+    budgets = [math.exp(rng.uniform(12, 19)) for _ in range(300)]
+    films = [(i, b, None if i % 7 == 0 else 1.5, 60.0, 2001, "en", None, None if i % 4 == 0 else 3 * b * math.exp(rng.gauss(0, .3))) for i, b in enumerate(budgets)]
+    out = new_run_folder(spark, "forecast-test")
+    got = {r.id: r for r in forecast.forecast_revenue(spark.createDataFrame(films, FILM), out).collect()}
+    assert len(got) == 300 and all(0 < r.predicted_usd < float("inf") for r in got.values())
+    assert all(abs(math.log(got[i].predicted_usd / (3 * b))) < 0.5 for i, b in enumerate(budgets))
+    models = spark.read.parquet(out).collect()
+    assert len(models) == 4 and min(models, key=lambda m: m.error).chosen and sum(m.chosen for m in models) == 1
+
+
+def test_forecast_leaves_out_the_film_itself(spark):
+    film = lambda i, revenue: (i, None, None, None, None, None, None, revenue)
+    ask = lambda rows: {r.id: r.predicted_usd for r in forecast.forecast_revenue(spark.createDataFrame(rows, FILM), new_run_folder(spark, "forecast-test")).collect()}
+    assert ask([film(1, 10.0), film(2, 1000.0), film(3, 0.0)]) == pytest.approx({1: 1000.0, 2: 10.0, 3: 100.0})
+    assert ask([film(1, 10.0), film(2, None)])[1] is None and ask([]) == {}
