@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import clean, forecast, similar, timeline
+from cinelake.operators import clean, forecast, similar, summaries, timeline
 from cinelake.session import new_run_folder, read_table
 from cinelake.streaming import monitor
 
@@ -39,3 +39,10 @@ def monitor_runs(spark: SparkSession, base: str) -> DataFrame:
     updates = spark.readStream.schema(read_table(spark, base, "task_events").schema).parquet(f"{table[:-1]}[{table[-1]}]")
     monitor.follow_runs(updates, folder, available_now=True).awaitTermination()
     return monitor.current_runs(spark, folder)
+
+
+def summarize_periods(spark: SparkSession, base: str, periods: DataFrame | None = None) -> DataFrame:
+    """Documents, films and scores per language for every calendar week and month, or the given periods."""
+    folder = new_run_folder(spark, "summaries")
+    summaries.add_days(read_table(spark, base, "lake_docs"), folder)
+    return summaries.summarize_periods(summaries.read_summaries(spark, folder), periods)

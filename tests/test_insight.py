@@ -3,11 +3,14 @@
 import datetime as dt
 import math
 import random
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.operators import forecast, similar
+from cinelake.functions import null_if_sentinel, parse_decimal
+from cinelake.operators import duplicates, forecast, similar, summaries
+from cinelake.operators.components import linked_groups
 from cinelake.plans import insight, insight_sql, refresh
 from cinelake.schemas import TEXT_FIELDS
 from cinelake.session import new_run_folder
@@ -123,3 +126,57 @@ def test_forecast_leaves_out_the_film_itself(spark):
     ask = lambda rows: {r.id: r.predicted_usd for r in forecast.forecast_revenue(spark.createDataFrame(rows, FILM), new_run_folder(spark, "forecast-test")).collect()}
     assert ask([film(1, 10.0), film(2, 1000.0), film(3, 0.0)]) == pytest.approx({1: 1000.0, 2: 10.0, 3: 100.0})
     assert ask([film(1, 10.0), film(2, None)])[1] is None and ask([]) == {}
+
+
+def test_groups_of_linked_nodes(spark):
+    links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
+    got = {r.node: r.root for r in linked_groups(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {i: 10 for i in range(11, 61)} | {i: 100 for i in range(101, 140)} | {3: 2}
+
+
+def within_one(a, b):
+    """Whether one changed character that is no digit makes two different texts equal."""
+    if len(a) > len(b):
+        a, b = b, a
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    rest = (a[i + 1:], b[i + 1:]) if len(a) == len(b) else (a[i:], b[i + 1:])
+    return a != b and rest[0] == rest[1] and not any(c.isdigit() for c in b[i:i + 1] + (a[i:i + 1] if len(a) == len(b) else ""))
+
+
+def test_duplicates_equal_brute_force(spark):
+    names = ["Saga", "saga ", "Sga", "Saga 2", "Saga 3", "Saga", "Ságá", "Ságá", "Săgá", "N/A", "n/a", " ", None, "The  End", "the\tend", "The Ends", "The Endsy"]
+    films = [(i, n, None if i == 5 else 2000 + (i == 0)) for i, n in enumerate(names + names[1:6])]
+    people = [(i, d) for i, *_ in films for d in (["Ann"] if i % 5 else ["ann ", "Bo", "Ann"])] + [(1, None), (2, "N/A")]
+    tidy = lambda t: None if t is None or unicodedata.normalize("NFC", " ".join(t.lower().split())) in ("", "n/a") else unicodedata.normalize("NFC", " ".join(t.lower().split()))
+    by = {i: {tidy(d) for j, d in people if i == j} - {None} for i, *_ in films}
+    root = {i: i for i, *_ in films}
+    for _ in films:
+        for i, n, y in films:
+            for j, m, z in films:
+                a, b = tidy(n), tidy(m)
+                if a and b and y and y == z and by[i] & by[j] and (a == b or within_one(a, b)):
+                    root[i] = root[j] = min(root[i], root[j])
+    got = duplicates.merge_duplicates(spark.createDataFrame(films, "movie_id long, name string, release_year int"),
+                                      spark.createDataFrame(people, "movie_id long, director_name string")).collect()
+    assert {r.movie_id: r.canonical_id for r in got} == root and len(got) == len(films)
+    assert all(r.group_size == list(root.values()).count(r.canonical_id) for r in got)
+
+
+def test_period_figures_come_from_daily_summaries(spark, odd):
+    lake, folder = spark.read.parquet(f"{odd}/lake_docs.parquet"), new_run_folder(spark, "summary-test")
+    half = dt.date(2025, 4, 20)
+    summaries.add_days(lake.where(F.col("ingest_date") <= half), folder)
+    summaries.add_days(lake, folder)  # adds the days after that one only
+    got = {(r.first_day, r.last_day, r.language): r for r in summaries.summarize_periods(summaries.read_summaries(spark, folder)).collect()}
+    rows = [(r.ingest_date, r.language, r.id, r.s) for r in lake.where("id is not null").select("ingest_date", "language", "id", parse_decimal(null_if_sentinel("score")).alias("s")).collect()]
+    periods = {p for d, *_ in rows for p in (
+        (d - dt.timedelta(d.weekday()), d + dt.timedelta(6 - d.weekday())), (d.replace(day=1), (d.replace(day=28) + dt.timedelta(4)).replace(day=1) - dt.timedelta(1)))}
+    assert set(got) == {(*p, l) for p in periods for d, l, *_ in rows if p[0] <= d <= p[1]}
+    for (first, last, language), r in got.items():
+        mine = [x for x in rows if first <= x[0] <= last and x[1] == language]
+        films, scores = len({x[2] for x in mine}), [x[3] for x in mine if x[3] is not None]
+        assert r.documents == len(mine) and abs(r.films - films) <= max(1, 0.05 * films)
+        assert (r.mean_score is None) == (r.median_score is None) == (not scores)
+        if scores:
+            assert r.mean_score == pytest.approx(sum(scores) / len(scores))
+            assert min(sum(s <= r.median_score for s in scores), sum(s >= r.median_score for s in scores)) >= 0.48 * len(scores)
