@@ -46,13 +46,17 @@ def measures(text: Column) -> dict[str, Column]:
 
 
 def host_failures(judged: DataFrame, host: str, failed: str) -> DataFrame:
-    """``(host, failure_rate)``, shrunk with a beta prior whose mean and spread
-    are those of the hosts' own rates."""
+    """``(host, failure_rate)``, shrunk with a beta prior fitted to the hosts.
+
+    Rates of small hosts also differ by chance. That part of their spread is taken
+    off first; if nothing is left, all hosts share one rate."""
     hosts = judged.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(failed)).alias("bad"))
     rate = F.col("bad") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = mean or 0.0
-    weight = max(1.0, mean * (1 - mean) / spread - 1) if spread else 1e6  # hosts that are all alike share one rate
+    mean, observed, chance = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("n"))).first()
+    mean, observed, chance = mean or 0.0, observed or 0.0, chance or 0.0
+    single = mean * (1 - mean)  # variance of one document
+    spread = (observed - single * chance) / (1 - chance) if chance < 1 else 0.0
+    weight = min(1e6, max(1.0, single / spread - 1)) if spread > 0 else 1e6
     return hosts.select("host", ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("failure_rate"))
 
 

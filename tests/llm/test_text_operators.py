@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -28,6 +29,15 @@ def odd_docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, spans int")
 
 
+def test_hosts_that_differ_by_chance_keep_their_documents(spark):
+    rng = random.Random(8)
+    same = [(f"h{i}", rng.random() < 0.3) for i in range(2000) for _ in range(3)]
+    rates = lambda rows: {r.host: r.failure_rate for r in quality.host_failures(spark.createDataFrame(rows, "host string, bad boolean"), "host", "bad").collect()}
+    assert max(rates(same).values()) <= quality.MAX_HOST_FAILURES
+    apart = rates([(f"h{i}", i % 2 == 0 or n == 0) for i in range(200) for n in range(10)])
+    assert apart["h0"] > 0.9 and apart["h1"] < 0.2 and rates([]) == {}
+
+
 def library():
     from tokenizers import Tokenizer
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
