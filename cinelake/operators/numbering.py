@@ -18,6 +18,19 @@ from cinelake.session import materialize
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def totals_before(df: DataFrame, order: Sequence[Column], weight: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows that come earlier in
+    ``order``, whose keys must be a total order."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = ranged.groupBy("_pid").agg(F.sum(weight).alias("_sum"))  # one row per partition
+    offsets = F.broadcast(pieces.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_off")))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_in", F.coalesce(F.sum(weight).over(within), F.lit(0))).join(offsets, "_pid")
+            .withColumn(name, F.col("_off") + F.col("_in")).drop("_pid", "_in", "_off"))
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "n",
                 partitions: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` (keys must be a

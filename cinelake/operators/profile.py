@@ -192,13 +192,18 @@ def numeric_profile(df: DataFrame) -> DataFrame:
 
 def quality_profile(df: DataFrame) -> DataFrame:
     """Per column: type, filled and missing counts, missing share, a flag above
-    half, exact distinct values; plus total and duplicate row counts."""
+    half, exact distinct values; plus total and duplicate row counts.
+
+    Equal cells of a column are counted together first, so a value is shuffled
+    once however often it occurs."""
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    per_col = _per_column(df, {
-        "non_null": F.count,
-        "missing": lambda c: F.count_if(c.isNull()),
-        "distinct_values": F.count_distinct,
-    })
+    cells = df.select(F.posexplode(F.array(*[F.col(c).cast("string") for c in df.columns])).alias("_at", "_value"))
+    values = cells.groupBy("_at", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = values.groupBy("_at").agg(
+        F.sum(F.when(F.col("_value").isNotNull(), F.col("_n"))).alias("non_null"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_n"))).alias("missing"), F.count("_value").alias("distinct_values"))
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "_at int, column_name string")
+    per_col = names.join(counts, "_at", "left").na.fill(0, ["non_null", "missing", "distinct_values"])
     # Every column's filled plus missing cells is the row count: no extra scan.
     total = F.col("non_null") + F.col("missing")
     distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d")).select("d").scalar()

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake import functions as CF
-from cinelake.operators.numbering import number_rows
+from cinelake.operators.numbering import totals_before
 
 CATALOG_COLUMNS = [
     "movie_id", "name", "release_year", "language", "score", "runtime_h", "status",
@@ -69,10 +69,16 @@ def newest_order() -> list[Column]:
 def newest_first(catalog: DataFrame) -> DataFrame:
     """The catalogue numbered newest first: `pos` is the 1-based place in the order.
 
-    Numbering is distributed (range partitions plus per-partition offsets).
+    Only one row per film, with its number of catalogue rows, is ordered globally;
+    the rows of a film are then numbered among themselves.
     """
-    numbered = number_rows(catalog, newest_order(), name="pos")
-    return numbered.select("pos", *CATALOG_COLUMNS)
+    film = ["release_year", "movie_id"]
+    sizes = catalog.groupBy(*film).agg(F.count(F.lit(1)).alias("_rows"))
+    films = totals_before(sizes, newest_order()[:2], "_rows", "_before")
+    films = films.select(F.col("movie_id").alias("_id"), F.col("release_year").alias("_year"), "_before")
+    same = (F.col("movie_id") == F.col("_id")) & F.col("release_year").eqNullSafe(F.col("_year"))
+    own = F.row_number().over(Window.partitionBy("movie_id", "release_year").orderBy(*newest_order()[2:]))
+    return catalog.join(films, same).select((F.col("_before") + own).alias("pos"), *CATALOG_COLUMNS)
 
 
 def present(catalog: DataFrame) -> DataFrame:

@@ -38,12 +38,6 @@ SELECT * FROM clean c WHERE NOT EXISTS (SELECT 1 FROM warehouse_movies m WHERE m
 
 KEEP_FETCHED_PAGES_SQL = "SELECT * FROM web_pages WHERE status_code = 200"
 
-READ_LAKE_DAY_SQL = """
-SELECT path, ingest_date, batch, id, name, release_year, genre, runtime, score, director, status,
-       language, budget, revenue, image, overview, metadata
-FROM lake_docs WHERE ingest_date = (SELECT max(ingest_date) FROM lake_docs)
-"""
-
 ASSIGN_BATCHES_SQL = """
 WITH n AS (
   SELECT path, row_number() OVER (ORDER BY metadata.time_craw NULLS LAST, metadata.page NULLS LAST,

@@ -43,12 +43,6 @@ def latest_day(lake: DataFrame):
     return lake.agg(F.max("ingest_date")).first()[0]
 
 
-def read_lake_day(spark: SparkSession, base: str, day=None) -> DataFrame:
-    """One day's documents, all batches; by default the newest day."""
-    lake = read_table(spark, base, "lake_docs")
-    return L.read_lake_day(lake, day or latest_day(lake)).select(*L.LAKE_COLUMNS)
-
-
 def assign_batches(spark: SparkSession, base: str) -> DataFrame:
     """Crawl-order numbers and batches of twenty for every document with an id."""
     lake = C.with_ids(read_table(spark, base, "lake_docs"))

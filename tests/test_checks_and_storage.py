@@ -1,4 +1,4 @@
-"""Read-only checks, lake reads, numbering and event decoding against reference SQL."""
+"""Read-only checks, numbering and event decoding against reference SQL."""
 
 import pytest
 
@@ -9,7 +9,6 @@ CASES = [
     (checks.check_constraints, checks_sql.CHECK_CONSTRAINTS_SQL),
     (checks.new_rows_only, checks_sql.NEW_ROWS_ONLY_SQL),
     (ingest.keep_fetched_pages, checks_sql.KEEP_FETCHED_PAGES_SQL),
-    (storage.read_lake_day, checks_sql.READ_LAKE_DAY_SQL),
     (storage.assign_batches, checks_sql.ASSIGN_BATCHES_SQL),
     (storage.json_codec, checks_sql.JSON_CODEC_SQL),
     (storage.consume_events, checks_sql.CONSUME_EVENTS_SQL),
