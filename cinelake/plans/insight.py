@@ -6,7 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators import clean, forecast, similar, summaries, timeline
+from cinelake.operators import clean, forecast, similar, summaries, textsearch, timeline
 from cinelake.session import new_run_folder, read_table
 from cinelake.streaming import monitor
 
@@ -16,6 +16,16 @@ def similar_films(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return similar.similar_films(*[read_table(spark, base, t) for t in ("warehouse_movies", "warehouse_genres", "warehouse_directors")], k=k)
 
 
+QUERIES = ("secret island detective", "Bí mật gia đình", "the lonely river")
+
+
+def search_text(spark: SparkSession, base: str, queries: tuple[str, ...] = QUERIES, k: int = 10) -> DataFrame:
+    """The films whose title and plot match each query best, from a word index written first."""
+    folder = new_run_folder(spark, "word-index")
+    textsearch.write_index(read_table(spark, base, "warehouse_movies"), folder)
+    return textsearch.search(spark, folder, queries, k)
+
+
 def forecast_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Each film's revenue as the best of several models forecasts it; their errors are written beside it."""
     parsed = clean.parse_fields(clean.null_sentinels(clean.latest_per_key(read_table(spark, base, "lake_docs"))))

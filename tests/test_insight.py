@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.functions import null_if_sentinel, parse_decimal
-from cinelake.operators import duplicates, forecast, similar, summaries
+from cinelake.operators import duplicates, forecast, recommend, similar, summaries, textsearch
 from cinelake.operators.components import linked_groups
 from cinelake.plans import insight, insight_sql, refresh
 from cinelake.schemas import TEXT_FIELDS
@@ -26,6 +26,48 @@ def test_similar_films(spark, odd, monkeypatch, most):
     assert_matches_sql(got, duck_for(odd), insight_sql.SIMILAR_FILMS_SQL)
 
 
+def relevance_by_hand(films, query, k):
+    """Plain BM25 over all texts, with words split by character category."""
+    def split(text):
+        text = unicodedata.normalize("NFC", unicodedata.normalize("NFC", text).lower())
+        return "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in text).split()
+
+    texts = {i: split(" ".join("" if t in (None, "N/A") else t for t in parts)) for i, *parts in films}
+    mean, scores = sum(map(len, texts.values())) / len(texts), {}
+    for word in set(split(query)):
+        holders = [i for i, t in texts.items() if word in t]
+        for i in holders:
+            f = texts[i].count(word)
+            scores[i] = scores.get(i, 0) + math.log(1 + (len(texts) - len(holders) + 0.5) / (len(holders) + 0.5)) * f * 2.2 / (f + 0.3 + 0.9 * len(texts[i]) / mean)
+    first = sorted(scores.items(), key=lambda s: (-round(s[1], 9), s[0]))[:k]
+    return [(query, n, i, pytest.approx(s)) for n, (i, s) in enumerate(first, 1)]
+
+
+def test_text_search_equals_plain_scoring(spark, odd):
+    films = [tuple(r) for r in spark.read.parquet(f"{odd}/warehouse_movies.parquet").select("movie_id", "name", "overview").collect()]
+    got = sorted(tuple(r) for r in insight.search_text(spark, odd).collect())
+    assert got == sorted((w for q in insight.QUERIES for w in relevance_by_hand(films, q, 10)), key=lambda w: w[:2])
+
+
+def test_text_search_on_odd_texts(spark):
+    films = [(1, "Cafe\u0301 No\u0308el 7", None), (2, "N/A", "CAFÉ, café; cafe"), (3, None, "N/A"), (4, "", "x" * 9000), (5, "Cafe", "noël")]
+    folder = new_run_folder(spark, "index-test")
+    table = spark.createDataFrame([(*f, "extra") for f in films], "movie_id long, name string, overview string, word string")
+    textsearch.write_index(table, folder)
+    asked = ["café", "NOËL 7 noël", "", "nothing here"]
+    got = sorted(tuple(r) for r in textsearch.search(spark, folder, asked, 2).collect())
+    assert got == sorted((w for q in asked for w in relevance_by_hand(films, q, 2)), key=lambda w: w[:2])
+    textsearch.write_index(table.limit(0), empty := new_run_folder(spark, "index-test"))
+    assert textsearch.search(spark, empty, asked).count() == 0
+
+
+def test_recommendations_by_hand(spark):
+    views = [(1, 10), (1, 11), (1, 11), (2, 10), (2, 11), (2, 12), (3, 10), (None, 12), (3, None), (4, 99)]
+    got = {(r.viewer_id, r.rank): (r.movie_id, r.score) for r in recommend.recommend(spark.createDataFrame(views, "viewer_id long, movie_id long")).collect()}
+    # Shared audiences: films 10 and 11 two of three viewers, 10 and 12 one of three, 11 and 12 one of two.
+    assert got == {(1, 1): (12, pytest.approx(1 / 3 + 1 / 2)), (3, 1): (11, pytest.approx(2 / 3)), (3, 2): (12, pytest.approx(1 / 3))}
+
+
 @pytest.fixture
 def small_warehouse(spark):
     run = new_run_folder(spark, "refresh-test")
