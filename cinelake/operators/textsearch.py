@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions import null_if_sentinel
 from cinelake.operators.similar import best
 
 WORD = r"([\p{L}\p{M}\p{Nd}]+)"
@@ -34,7 +33,7 @@ def words(text: Column) -> Column:
 
 def write_index(movies: DataFrame, folder: str) -> None:
     """Write the index of all films' names and overviews below ``folder``; null and `N/A` are empty texts."""
-    known = lambda name: F.coalesce(null_if_sentinel(name), F.lit(""))
+    known = lambda name: F.coalesce(F.nullif(F.col(name), F.lit("N/A")), F.lit(""))
     films = movies.select("movie_id", words(F.concat_ws(" ", known("name"), known("overview"))).alias("words"))
     found = films.select("movie_id", F.size("words").alias("length"), F.explode("words").alias("word"))
     counted = found.groupBy("word", "movie_id", "length").agg(F.count(F.lit(1)).alias("times"))
