@@ -2,7 +2,8 @@
 
 The text's byte trigrams, the language a document declares, its address's
 country suffix and what its host usually publishes are independent pieces of
-evidence; their log-likelihoods add up to a posterior over the languages.
+evidence; their log-likelihoods add up to a posterior over the languages and one
+more class for all others.
 """
 
 from __future__ import annotations
@@ -14,14 +15,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.arrays import let
 from cinelake.session import materialize
 
 LANGUAGES = ("de", "en", "es", "fr")
+OTHER = "other"
+UNDETERMINED = ("", "mul", "und", "zxx")  # language tags that name no language
 #: Country suffixes of addresses and the language they speak for.
 SUFFIXES = {"at": "de", "de": "de", "es": "es", "fr": "fr", "mx": "es", "uk": "en", "us": "en"}
 BUCKET_BITS = 16
 SAMPLE_ROWS = 4000
 BLOCK = 1 << 20
+IS_SPOKEN = np.isin(np.arange(256), [ord(" "), *range(ord("a"), ord("z") + 1), *range(128, 256)])
+FOREIGN_WEIGHT = 0.65  # where a foreign text is expected between a known language's own texts (0) and those of the next best (1)
 TEXT_WEIGHT = 0.3  # trigrams overlap, so each tells less than if it stood alone
 DECLARED_RIGHT = 0.9
 SUFFIX_RIGHT = 0.7
@@ -30,16 +36,31 @@ MIN_CONFIDENCE = 0.5
 
 
 def trigram_buckets(text: str | None):
-    """Hash buckets of all byte trigrams of the lower-cased text, in blocks."""
+    """Hash buckets of the byte trigrams of the lower-cased text, in blocks. Those with
+    digits or ASCII signs are left out, as numbers, addresses and code tell no language."""
     data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), dtype=np.uint8)
     for i in range(0, max(0, len(data) - 2), BLOCK):
         b = data[i:i + BLOCK + 2].astype(np.uint32)
-        yield ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
+        spoken = IS_SPOKEN[b]
+        b = (b[:-2] << 16 | b[1:-1] << 8 | b[2:])[spoken[:-2] & spoken[1:-1] & spoken[2:]]
+        yield (b * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
+
+
+def foreign_likelihood(counts: np.ndarray, logs: np.ndarray) -> float:
+    """Log-likelihood of a trigram in a language without a model: between what the
+    languages' own texts reach under their model and under the next best one."""
+    seen = np.flatnonzero(counts.max(axis=0) > counts.min(axis=0))
+    if len(seen) < 2:
+        return -BUCKET_BITS * math.log(2)
+    crossed = (counts / counts.sum(axis=0)).T[seen] @ logs[:, seen]
+    own = crossed.diagonal().copy()
+    np.fill_diagonal(crossed, -np.inf)
+    return float(((1 - FOREIGN_WEIGHT) * own + FOREIGN_WEIGHT * crossed.max(axis=1)).mean())
 
 
 def train(docs: DataFrame, text: str, label: str, languages=LANGUAGES, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Log-likelihood of each trigram bucket under each language, less the mean
-    over languages. Fitted on about ``sample_rows`` labelled texts, chosen by
+    """Log-likelihood of each trigram bucket under each language and
+    ``OTHER``, less the mean over languages. Fitted on about ``sample_rows`` labelled texts, chosen by
     hash, copies counting once; only counts per bucket reach the driver."""
     labelled = docs.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
         F.col("label").isin(*languages) & F.col("text").isNotNull()).withColumn("key", F.xxhash64("text"))
@@ -59,7 +80,8 @@ def train(docs: DataFrame, text: str, label: str, languages=LANGUAGES, sample_ro
     counts = np.full((1 << BUCKET_BITS, len(languages)), 0.5)
     counts[seen["bucket"], seen["lang"]] += seen["n"]
     logs = np.log(counts / counts.sum(axis=0))
-    return (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
+    other = np.full((len(logs), 1), foreign_likelihood(counts, logs))
+    return (np.hstack([logs, other]) - logs.mean(axis=1, keepdims=True)).astype(np.float32)
 
 
 def text_evidence(model, text: Column, languages=LANGUAGES) -> Column:
@@ -80,8 +102,9 @@ def text_evidence(model, text: Column, languages=LANGUAGES) -> Column:
 def agreement(said: Column, languages, right: float) -> Column:
     """Log-likelihood of what was said under each language; none if it names no known one."""
     wrong = (1 - right) / max(1, len(languages) - 1)
-    told = F.array(*[F.when(said == l, math.log(right)).otherwise(math.log(wrong)) for l in languages])
-    return F.when(said.isin(*languages), told).otherwise(F.array(*[F.lit(0.0)] * len(languages)))
+    every = F.array(*map(F.lit, languages))
+    told = lambda s: F.transform(every, lambda l: F.when(s == l, math.log(right)).when(F.array_contains(every, s), math.log(wrong)).otherwise(0.0))
+    return let(said, told)
 
 
 def best(scores: Column, languages) -> Column:
@@ -119,21 +142,24 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", addres
     ``declared`` is a markup or metadata language tag such as ``de-AT``,
     ``address`` a host name. Missing evidence counts for nothing. A text without
     letters (null and empty ones too) has no language: null, confidence 0, not
-    kept. Others are kept if the best language reaches ``MIN_CONFIDENCE``.
+    kept. One in a language that is not among ``languages`` is ``other`` and not kept
+    either. The rest are kept if the best language reaches ``MIN_CONFIDENCE``.
     Repeated rows and extra columns pass through; an empty table stays empty.
     """
     tag = F.lower(F.substring_index(F.substring_index(F.col(f"row.{declared}"), "-", 1), "_", 1))
+    said = F.when(tag.isin(*languages), tag).when(~tag.isin(*UNDETERMINED), OTHER)
     host = F.lower(F.col(f"row.{address}"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     if model is None:
         model = train(rows.select(F.col(f"row.{text}").alias("text"), tag.alias("tag")), "text", "tag", languages)
+    languages = (*languages, OTHER)
     sent = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: 2^16 buckets per language
     heard = rows.select("row", text_evidence(sent, F.col(f"row.{text}"), languages).alias("heard"))
     spoken = F.col(f"row.{text}").rlike(r"\p{L}")
     # Written first, so that texts are shuffled to join them only where the hosts are too many to send.
     priors = materialize(host_priors(heard.where(spoken), host, best(F.col("heard"), languages), languages))
     suffix = F.element_at(F.create_map(*[F.lit(x) for kv in SUFFIXES.items() for x in kv]), F.substring_index(host, ".", -1))
-    parts = [F.col("heard"), agreement(tag, languages, DECLARED_RIGHT),
+    parts = [F.col("heard"), agreement(said, languages, DECLARED_RIGHT),
              agreement(F.when(host.contains("."), suffix), languages, SUFFIX_RIGHT), F.col("prior")]
     both = heard.join(priors, host.eqNullSafe(F.col("host")), "left")
     scored = both.select("row", F.array(*[sum(F.coalesce(p[i], F.lit(0.0)) for p in parts) for i in range(len(languages))]).alias("scores"))
@@ -141,4 +167,5 @@ def identify(docs: DataFrame, text: str = "text", declared: str = "lang", addres
     weight = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - top))
     judged = scored.select("row", F.when(spoken, best(F.col("scores"), languages)).alias("language"),
                            F.when(spoken, 1 / weight).otherwise(0.0).alias("confidence"))
-    return judged.withColumn("kept", F.col("confidence") >= MIN_CONFIDENCE)
+    known = F.col("language").isNotNull() & (F.col("language") != OTHER)
+    return judged.withColumn("kept", known & (F.col("confidence") >= MIN_CONFIDENCE))

@@ -183,6 +183,15 @@ def test_language_on_held_out_documents(spark, sf001):
     assert judged[0] > 0.97 and judged[1]
 
 
+@pytest.mark.parametrize("missing", language.LANGUAGES)
+def test_texts_in_an_unknown_language_are_rejected(spark, sf001, missing):
+    known = tuple(l for l in language.LANGUAGES if l != missing)
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 200")
+    judged = language.identify(docs, languages=known).groupBy(F.col("row.lang").alias("lang")).agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    shares = {r.lang: r.kept for r in judged.collect() if r.lang in language.LANGUAGES}
+    assert shares.pop(missing) < 0.03 and min(shares.values()) > 0.97
+
+
 def test_copies_count_once_in_the_language_model(spark):
     rows = [("der und die von das ist", "de"), ("the and of that is", "en"), ("le et les une", "fr"), ("el de los que", "es")]
     once, often = (language.train(spark.createDataFrame(r, "text string, lang string"), "text", "lang") for r in (rows, rows + rows[:1] * 500))
