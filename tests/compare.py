@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "lake_docs", "web_pages", "notebook_films", "control_events", "task_events",
-    "warehouse_movies", "warehouse_directors", "warehouse_genres",
+    "warehouse_movies", "warehouse_directors", "warehouse_genres", "orders", "lineitem",
 ]
 
 
