@@ -49,6 +49,23 @@ def test_documents_round_trip_and_corrupt_file(spark):
     assert bad.id is None and bad.metadata is None
 
 
+def test_documents_are_read_in_few_tasks_and_numbers_as_written(spark):
+    # Made-up documents in folders of different depth, with numbers where texts are usual.
+    texts = {"a b.json": '{"id": 1, "score": 5.50, "budget": 1000000000.0, "name": "Part: 2.50, \\"x\\": 1.0"}', "x/y/z.json": '{"id": 2, "metadata": {"page": 3}}',
+             "x/list.json": '[{"id": 3}, {"id": 4}]', "x/_hidden.json": '{"id": 5}', "x/cut.json": '{"id": 6'}
+    texts |= {f"many/{i}.json": f'{{"id": {100 + i}}}' for i in range(60)}
+    root = new_run_folder(spark, "docs-few-tasks")
+    D.write_documents(spark.createDataFrame(list(texts.items()), "file string, text string"), root).count()
+    back = D.read_documents(spark, root)
+    assert back.rdd.getNumPartitions() <= 8  # not one for every few files
+    rows = back.collect()
+    first = next(r for r in rows if r.id == "1")
+    assert (first.path, first.score, first.budget, first.name) == ("/a b.json", "5.50", "1000000000.0", 'Part: 2.50, "x": 1.0')
+    assert next(r for r in rows if r.id == "2").metadata.page == 3
+    assert sorted((r.path, r.id or "") for r in rows if r.path.startswith("/x/")) == [("/x/cut.json", ""), ("/x/list.json", "3"), ("/x/list.json", "4"), ("/x/y/z.json", "2")]
+    assert len(rows) == 65
+
+
 def _lake_rows(spark, rows):
     return spark.createDataFrame(rows, (
         "path string, ingest_date date, batch int, id bigint, name string, release_year string, "
