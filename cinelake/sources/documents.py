@@ -35,7 +35,7 @@ _NUMBER = re.compile(_NUMBER)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _filesystem(root: str):
+def open_filesystem(root: str):
     from pyarrow import fs as pafs
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", root)
@@ -64,7 +64,7 @@ def _document(row: dict) -> dict:
 
 def _writer(root: str):
     def write(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_filesystem(root)
         made = set()
         for pdf in batches:
             files, sizes = [], []
@@ -104,7 +104,7 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
 def _lister(root: str):
     def entries(batches):
         from pyarrow import fs as pafs
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_filesystem(root)
         for batch in batches:
             found = [(posixpath.join(folder, e.base_name), e.type == pafs.FileType.Directory) for folder in batch["path"]
                      for e in filesystem.get_file_info(pafs.FileSelector(posixpath.join(base, folder))) if e.base_name[0] not in "._"]
@@ -135,7 +135,7 @@ def _text(data: bytes) -> str | None:
 
 def _reader(root: str):
     def read(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_filesystem(root)
         for batch in batches:
             for start in range(0, len(batch), FILES_AT_ONCE):
                 found = []

@@ -93,6 +93,18 @@ def test_land_replaces_same_names_only(spark):
         assert L.read_lake_day(lake, "2025-04-01").count() == 2
 
 
+def test_one_day_is_read_from_its_own_folders_one_file_per_batch(spark):
+    root = posixpath.join(new_run_folder(spark, "lake-day"), "movies")
+    docs = [_doc(f"2025-04-0{d}", b, 20 * b + i, "x") for d in (1, 2) for b in (1, 2, 3) for i in range(20)]
+    L.write_lake(_lake_rows(spark, docs).repartition(5), root)
+    day = L.read_lake(spark, root, day="2025-04-02")
+    files = day.inputFiles()
+    assert len(files) == 3 and all("/ingest_date=2025-04-02/batch=" in f for f in files)
+    assert {r.path for r in day.collect()} == {d[0] for d in docs if "2025-04-02" in d[0]}
+    assert L.read_lake(spark, root, day=dt.date(2025, 4, 3)).count() == 0
+    assert L.read_lake(spark, root).count() == len(docs)
+
+
 def test_read_lake_day_prunes_partitions(spark):
     root = posixpath.join(new_run_folder(spark, "lake-prune"), "movies")
     L.write_lake(_lake_rows(spark, [_doc("2025-04-01", 1, 1, "a"), _doc("2025-04-03", 1, 1, "b")]), root)
