@@ -222,3 +222,14 @@ def test_period_figures_come_from_daily_summaries(spark, odd):
         if scores:
             assert r.mean_score == pytest.approx(sum(scores) / len(scores))
             assert min(sum(s <= r.median_score for s in scores), sum(s >= r.median_score for s in scores)) >= 0.48 * len(scores)
+
+
+def test_pairs_of_films_are_counted_without_another_shuffle(spark):
+    seen = spark.createDataFrame([(v, m) for v in range(6) for m in range(10, 15) if (v + m) % 3], "viewer_id long, movie_id long")
+    near = recommend.neighbours(seen, 2)
+    assert "hashpartitioning(movie_id#" in (plan := near._jdf.queryExecution().executedPlan().toString())
+    assert not [line for line in plan.splitlines() if "hashpartitioning(movie_id#" in line and "other#" in line]
+    watched = {m: {r.viewer_id for r in seen.collect() if r.movie_id == m} for m in range(10, 15)}
+    alike = lambda a, b: len(watched[a] & watched[b]) / len(watched[a] | watched[b])
+    want = {(a, b, alike(a, b)) for a in watched for b in sorted((b for b in watched if b != a and alike(a, b)), key=lambda b: (-alike(a, b), b))[:2]}
+    assert {tuple(r) for r in near.select("movie_id", "other", "similarity").collect()} == want
