@@ -178,3 +178,11 @@ def test_each_page_is_parsed_once(spark):
     assert [tuple(r) for r in stripped.collect()] == [(1, "(2001)", "2001")]
     plan = stripped._jdf.queryExecution().executedPlan().toString()
     assert plan.count("_parse_pages(") == 1
+
+
+def test_listing_pages_are_parsed_once(spark):
+    pages = spark.createDataFrame([(1, f"{BASE}?page=3", 200, '<a href="/movie/7">x</a><a href="/movie/5">y</a>', dt.datetime(2025, 1, 1))],
+                                  "page_id long, url string, status_code int, html string, fetched_at timestamp")
+    ids = X.extract_listing_ids(pages)
+    assert sorted(tuple(r) for r in ids.collect()) == [(1, 3, 1, 7), (1, 3, 2, 5)]
+    assert ids._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("_parse_pages(") == 1
