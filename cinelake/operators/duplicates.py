@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.components import linked_groups
@@ -34,19 +34,31 @@ def one_letter_apart(a: Column, b: Column) -> Column:
     return (F.levenshtein(a, b, 1) == 1) & (digits(a) == digits(b))
 
 
+def similar_titles(titles: DataFrame) -> DataFrame:
+    """``(title, second)``: numbers of titles with the same year and director that share
+    a text which at most one deletion leaves; a pair comes once for each such text."""
+    text = lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))
+    left_over = F.transform(F.sequence(F.lit(1), F.length("name") + 1), lambda i: F.xxhash64("release_year", "director", text(i)))
+    keys = titles.select("title", F.explode(F.array_distinct(left_over)).alias("key"))
+    # One shuffle brings the titles of a key together. A join would be planned by the size of the
+    # titles, without their many keys, and would send all keys to every executor.
+    alike = keys.withColumn("titles", F.collect_set("title").over(Window.partitionBy("key")))
+    return alike.where(F.size("titles") > 1).select("title", F.explode("titles").alias("second")).where("title < second")
+
+
 def merge_duplicates(movies: DataFrame, directors: DataFrame) -> DataFrame:
     """``(movie_id, canonical_id, group_size)`` for every film; the canonical id is the least of its group."""
     films = movies.where("release_year is not null").select("movie_id", "release_year", plain(F.col("name")).alias("name"))
     people = directors.select("movie_id", plain(F.col("director_name")).alias("director")).where("director is not null").distinct()
     titled = materialize(films.where("name is not null").join(people, "movie_id"))
     same = ["release_year", "director", "name"]
-    titles = materialize(titled.groupBy(*same).agg(F.min("movie_id").alias("first")))
+    titles = materialize(titled.groupBy(*same).agg(F.min("movie_id").alias("first")).withColumn("title", F.xxhash64(*same)))
     stars = titled.join(titles, same).select(F.col("movie_id").alias("a"), F.col("first").alias("b"))
-    left_over = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.xxhash64(F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.length("name")))))
-    keys = titles.select("release_year", "director", "name", "first", F.explode(F.array_distinct(F.array_append(left_over, F.xxhash64("name")))).alias("key"))
-    other = keys.select("release_year", "director", "key", F.col("name").alias("other"), F.col("first").alias("second"))
-    near = keys.join(other, ["release_year", "director", "key"]).where((F.col("name") < F.col("other")) & one_letter_apart(F.col("name"), F.col("other")))
-    groups = linked_groups(stars.union(near.select("first", "second")))
+    pairs = materialize(similar_titles(titles).distinct())
+    other = titles.select(F.col("title").alias("second"), F.struct(*same, "first").alias("other"))
+    near = titles.join(pairs, "title").join(other, "second").where(
+        "release_year = other.release_year and director = other.director").where(one_letter_apart(F.col("name"), F.col("other.name")))
+    groups = linked_groups(stars.union(near.select("first", "other.first")))
     placed = movies.select("movie_id").join(groups.withColumnRenamed("node", "movie_id"), "movie_id", "left").select(
         "movie_id", F.coalesce("root", "movie_id").alias("canonical_id"))
     sizes = placed.groupBy("canonical_id").agg(F.count(F.lit(1)).alias("group_size"))

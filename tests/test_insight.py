@@ -204,6 +204,17 @@ def test_duplicates_equal_brute_force(spark):
     assert all(r.group_size == list(root.values()).count(r.canonical_id) for r in got)
 
 
+def test_similar_titles_are_found_without_sending_their_keys_to_every_executor(spark):
+    names = ["saga", "sga", "sagas", "sage", "other", "s", "t"]
+    titles = spark.createDataFrame([(i, 2000, "ann", n) for i, n in enumerate(names)] + [(7, 2001, "ann", "saga"), (8, 2000, "bo", "saga")],
+                                   "title long, release_year int, director string, name string")
+    near = duplicates.similar_titles(titles)
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    found = {tuple(r) for r in near.collect()}
+    assert found >= {(i, j) for i, a in enumerate(names) for j, b in enumerate(names) if i < j and within_one(a, b)}
+    assert not {i for pair in found for i in pair} & {4, 7, 8}
+
+
 def test_period_figures_come_from_daily_summaries(spark, odd):
     lake, folder = spark.read.parquet(f"{odd}/lake_docs.parquet"), new_run_folder(spark, "summary-test")
     half = dt.date(2025, 4, 20)
