@@ -5,7 +5,7 @@ Spark's JSON writer names its own files, so documents with given names
 Arrow's file-system layer (local, HDFS or object stores). A retried task
 rewrites the same names, so the sink is idempotent. Spark's file reader would list
 every file on the driver and open a few per task, so tasks also list the folders and
-read the files; Spark parses the texts under a fixed schema.
+read the files; Spark itself renders the texts and parses them under a fixed schema.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ import re
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,45 +47,36 @@ def open_filesystem(root: str):
     return filesystem, base
 
 
-def _document(row: dict) -> dict:
-    doc = {}
-    for c in RECORD_FIELDS:
-        v = row.get(c)
-        if c == "id" and v is not None and not pd.isna(v):
-            v = int(v)
-        elif v is not None and not isinstance(v, str) and pd.isna(v):
-            v = None
-        doc[c] = v
-    meta = row.get("metadata")
-    if meta is not None:
-        doc["metadata"] = {"page": meta.get("page"), "index": meta.get("index"),
-                           "time_craw": meta.get("time_craw")}
-    return doc
-
-
 def _writer(root: str):
     def write(batches):
         filesystem, base = open_filesystem(root)
         made = set()
-        for pdf in batches:
-            files, sizes = [], []
-            for row in pdf.to_dict("records"):
-                target = posixpath.join(base, row["file"])
+        for batch in batches:
+            files, sizes = batch.column("file"), []
+            for file, text in zip(files.to_pylist(), batch.column("text")):
+                target = posixpath.join(base, file)
                 parent = posixpath.dirname(target)
                 if parent not in made:
                     filesystem.create_dir(parent, recursive=True)
                     made.add(parent)
-                text = row["text"] if row.get("text") is not None else json.dumps(
-                    _document(row), indent=4, default=str)
-                data = text.encode("utf-8")
+                data = text.as_buffer()
                 with filesystem.open_output_stream(target) as out:
                     out.write(data)
-                files.append(row["file"])
-                sizes.append(len(data))
-            yield pd.DataFrame({"file": files, "bytes": sizes})
+                sizes.append(data.size)
+            yield pa.RecordBatch.from_arrays([files, pa.array(sizes, pa.int64())], ["file", "bytes"])
     return write
 
 
+def _rendered(docs: DataFrame) -> Column:
+    """Each row as an indented JSON object with all thirteen fields, and metadata unless null."""
+    options = {"pretty": "true", "ignoreNullFields": "false"}
+    fields = [F.col(c) if c in docs.columns else F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS]
+    body = F.to_json(F.struct(*fields), options)
+    if "metadata" in docs.columns:
+        body = F.when(F.col("metadata").isNull(), body).otherwise(F.to_json(F.struct(*fields, "metadata"), options))
+    return body
+
+
 def write_documents(docs: DataFrame, root: str) -> DataFrame:
     """Write each row as one indented JSON document at ``root``/``file``.
 
@@ -92,13 +84,10 @@ def write_documents(docs: DataFrame, root: str) -> DataFrame:
     ``metadata`` struct; an optional ``text`` column overrides the rendered
     document. Returns (file, bytes) once the files are written.
     """
-    cols = ["file", *[c for c in RECORD_FIELDS if c in docs.columns]]
-    if "metadata" in docs.columns:
-        cols.append("metadata")
+    text = _rendered(docs)
     if "text" in docs.columns:
-        cols.append("text")
-    written = docs.select(*cols).mapInPandas(_writer(root), "file string, bytes bigint")
-    return written
+        text = F.coalesce("text", text)
+    return docs.select("file", text.alias("text")).mapInArrow(_writer(root), "file string, bytes bigint")
 
 
 def _lister(root: str):

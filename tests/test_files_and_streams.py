@@ -11,6 +11,7 @@ import posixpath
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.schemas import RECORD_FIELDS
 from cinelake.session import new_run_folder
 from cinelake.sources import documents as D
 from cinelake.sources import lake as L
@@ -49,6 +50,20 @@ def test_documents_round_trip_and_corrupt_file(spark):
     assert bad.id is None and bad.metadata is None
 
 
+def test_documents_are_rendered_by_spark_with_all_fields(spark):
+    rows = [("b/1.json", 5, 'Tên "phim"\n', (1, None, "2025-04-08 10:00:00")), ("b/2.json", 6, None, None)]
+    root = new_run_folder(spark, "docs-rendered")
+    written = D.write_documents(spark.createDataFrame(rows, "file string, id bigint, name string, metadata struct<page:int,index:int,time_craw:string>"), root)
+    assert "MapInPandas" not in written._jdf.queryExecution().executedPlan().toString()  # Python only puts the texts in place
+    sizes = {r.file: r.bytes for r in written.collect()}
+    for file, i, name, metadata in rows:
+        with open(os.path.join(root.replace("file:", ""), file), encoding="utf-8") as f:
+            doc = json.loads(text := f.read())
+        assert sizes[file] == len(text.encode()) and text.count("\n") > 12
+        want = dict.fromkeys(RECORD_FIELDS) | {"id": i, "name": name}
+        assert doc == want | ({"metadata": dict(zip(("page", "index", "time_craw"), metadata))} if metadata else {})
+
+
 def test_documents_are_read_in_few_tasks_and_numbers_as_written(spark):
     # Made-up documents in folders of different depth, with numbers where texts are usual.
     texts = {"a b.json": '{"id": 1, "score": 5.50, "budget": 1000000000.0, "name": "Part: 2.50, \\"x\\": 1.0"}', "x/y/z.json": '{"id": 2, "metadata": {"page": 3}}',
