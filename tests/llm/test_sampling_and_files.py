@@ -154,6 +154,19 @@ def test_known_words_are_given_up(monkeypatch):
     assert len(encoder.known) < len(WORD_LIST)
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    encoder, calls = token_files.WordEncoder(vocabulary()), []
+    one_by_one = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: calls.extend(texts) or one_by_one(texts))
+    texts = some_texts(50) + [" Straße naïve 日本 語 it's 12 x_y  two \n", " a" * 9]
+    assert encoder.encode(texts) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
+    assert not [w for w in calls if w[:1] == " " and w[1:].isalpha()]
+    rng = random.Random(4)
+    odd = ["".join(rng.choice([" ", " ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "a", "b's", "'", "7", "é", "!", "<|endoftext|>"][:rng.choice([2, 9, 14, 15])]) for _ in range(rng.randrange(12))) for _ in range(5000)]
+    assert encoder.encode(odd) == [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in odd]
+    assert token_files.word_encoder(vocabulary()) is token_files.word_encoder(vocabulary())
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = new_run_folder(spark, "test-no-tokens")
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), folder)
