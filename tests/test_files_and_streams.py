@@ -120,6 +120,21 @@ def test_one_day_is_read_from_its_own_folders_one_file_per_batch(spark):
     assert L.read_lake(spark, root).count() == len(docs)
 
 
+def test_many_batch_folders_are_listed_by_few_tasks(spark):
+    root = posixpath.join(new_run_folder(spark, "lake-folders"), "movies")
+    L.write_lake(_lake_rows(spark, [_doc("2025-04-01", b, b, "x") for b in range(200)]), root)
+    usual, sc = spark.conf.get(L.LISTING_TASKS), spark.sparkContext
+    sc.setJobGroup("lake-listing", "list one day")
+    try:
+        day = L.read_lake(spark, root, day="2025-04-01")
+        jobs = sc.statusTracker().getJobIdsForGroup("lake-listing")
+        stages = [sc.statusTracker().getStageInfo(i) for j in jobs for i in sc.statusTracker().getJobInfo(j).stageIds]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert day.count() == 200 and spark.conf.get(L.LISTING_TASKS) == usual
+
+
 def test_read_lake_day_prunes_partitions(spark):
     root = posixpath.join(new_run_folder(spark, "lake-prune"), "movies")
     L.write_lake(_lake_rows(spark, [_doc("2025-04-01", 1, 1, "a"), _doc("2025-04-03", 1, 1, "b")]), root)
