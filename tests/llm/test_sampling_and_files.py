@@ -167,6 +167,17 @@ def test_new_words_are_encoded_together(monkeypatch):
     assert token_files.word_encoder(vocabulary()) is token_files.word_encoder(vocabulary())
 
 
+def test_many_new_words_are_encoded_in_short_texts(monkeypatch):
+    encoder, calls = token_files.WordEncoder(vocabulary()), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: calls.extend(texts) or encode(texts))
+    text = " ".join(f"word{i}" for i in range(5000))
+    want = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert encoder.encode([text, text + "  ", None])[::2] == [want, b""]
+    assert sum(len(t.split()) for t in calls) <= 5010 and max(len(t.split()) for t in calls) == token_files.WORDS_AT_ONCE
+    assert encoder.encode([]) == []
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = new_run_folder(spark, "test-no-tokens")
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), folder)
